@@ -252,10 +252,12 @@ def split_by_cnpj(orders_raw: DataFrame, clean_dest: str, quarantine_dest: str)
 def statement_rows(raw: DataFrame) -> DataFrame:
     """Statement rows without total rows or empty accounts, amounts typed.
 
-    Keeps ``source_file`` and ``pos``; text columns verbatim with empty as null.
+    Keeps ``source_file`` (and ``pos`` when the input has it); text columns
+    verbatim with empty as null.
     """
-    rows = _with_pos(raw).select(
-        "source_file", "pos",
+    carried = ["source_file"] + (["pos"] if "pos" in raw.columns else [])
+    rows = raw.select(
+        *carried,
         *[blank_to_null(F.col(c)).alias(c) for c in STATEMENT_TEXT_COLUMNS],
         *[F.col(c).alias(f"_{c}_text") for c in AMOUNT_COLUMNS])
     rows = drop_total_rows(rows, "Id_Conta", TOTAL_MARKER)
