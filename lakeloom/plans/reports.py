@@ -241,19 +241,33 @@ def account_pairs(envelopes: DataFrame) -> DataFrame:
 
 # ---- sketches -----------------------------------------------------------------
 
-def approx_distinct_accounts_daily(envelopes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct requesting accounts per UTC day."""
+# log2 of the HLL sketch's register count: relative standard error about 0.8%.
+HLL_LG_K = 14
+
+
+def distinct_estimate(col: str, lg_k: int = HLL_LG_K) -> F.Column:
+    """Distinct-count estimate from a mergeable HLL sketch.
+
+    The sketch keeps exact coupon lists while a group is small and switches
+    to registers as it grows, so small groups stay exact and large ones cost
+    a bounded few kilobytes per task however many rows they hold.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("bigint")
+
+
+def approx_distinct_accounts_daily(envelopes: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct requesting accounts per UTC day."""
     return (request_rows(envelopes).where(F.col("ts").isNotNull())
             .select(epoch_date(F.col("ts")).alias("day"), "account_id")
-            .groupBy("day").agg(F.approx_count_distinct("account_id", rsd).alias("accounts")))
+            .groupBy("day").agg(distinct_estimate("account_id", lg_k).alias("accounts")))
 
 
-def approx_distinct_remote_ips(envelopes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct remote IPs per (host, UTC day)."""
+def approx_distinct_remote_ips(envelopes: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct remote IPs per (host, UTC day)."""
     return (envelopes.where(_ts().isNotNull())
             .select(F.col("_source._host").alias("host"), epoch_date(_ts()).alias("day"),
                     F.col("_source._ipremote").alias("ip"))
-            .groupBy("host", "day").agg(F.approx_count_distinct("ip", rsd).alias("ips")))
+            .groupBy("host", "day").agg(distinct_estimate("ip", lg_k).alias("ips")))
 
 
 def approx_top_uris(envelopes: DataFrame, share: float = 0.01) -> DataFrame:
