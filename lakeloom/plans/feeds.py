@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.amounts import amount_is_bad, amount_is_empty, parse_amount
@@ -274,15 +274,14 @@ def load_account_statement(spark: SparkSession, src: str, dest: str) -> LoadResu
     """Replace the statement table from the semicolon CSV extracts under ``src``.
 
     Total rows are dropped and the four amounts typed; values that do not
-    parse become null and are counted while the table is written (an
-    ``observe`` on the same pass, no second scan).
+    parse become null and are counted per amount column (one aggregate over
+    the same rows, returned in ``metrics``).
     """
     rows, _ = read_csv_header(spark, src, STATEMENT_COLUMNS, sep=";")
     typed = statement_rows(rows)
-    obs = Observation("statement_amounts")
-    observed = typed.observe(obs, *amount_error_counts())
-    overwrite_parquet(observed.select(*STATEMENT_COLUMNS), dest)
-    return LoadResult(spark.read.parquet(dest).select(*STATEMENT_COLUMNS), metrics=obs.get)
+    overwrite_parquet(typed.select(*STATEMENT_COLUMNS), dest)
+    counts = typed.agg(*amount_error_counts()).first().asDict()
+    return LoadResult(spark.read.parquet(dest).select(*STATEMENT_COLUMNS), metrics=counts)
 
 
 def statement_amount_errors(raw: DataFrame) -> DataFrame:

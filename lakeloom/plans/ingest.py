@@ -29,7 +29,7 @@ from lakeloom.schemas import (
     FLAT_COLUMNS, FLAT_DATED_COLUMNS, FLAT_DATED_SCHEMA, FLAT_SCHEMA, LEDGER_SCHEMA)
 from lakeloom.sinks.writers import ledger_append, overwrite_partitioned
 from lakeloom.sources.files import file_manifest
-from lakeloom.sources.logs import read_envelopes
+from lakeloom.sources.logs import LOG_FILE_GLOB, read_envelopes
 
 # Names of landed log files: JSON Lines, plain or gzip.
 LOG_SUFFIXES = (".json", ".json.gz")
@@ -57,7 +57,7 @@ def ingest_partitioned(spark: SparkSession, root: str, dest: str,
     """
     if by not in FLAT_DATED_COLUMNS:
         raise ValueError(f"unknown partition column {by!r}")
-    envelopes = read_envelopes(spark, root, recursive=True)
+    envelopes = read_envelopes(spark, root, recursive=True, glob=LOG_FILE_GLOB)
     flat = flatten_envelope(envelopes, with_date=True)
     overwrite_partitioned(flat, dest, by)
     return read_flat_table(spark, dest)
@@ -111,7 +111,8 @@ def ingest_incremental(spark: SparkSession, root: str, dest: str, ledger_path: s
     rows = flatten_envelope(envelopes, keep=("source_file",)) \
         .withColumn("source_id", source_id(F.col("source_file"))) \
         .drop("source_file")
-    (rows.hint("rebalance", "source_id").write.mode("overwrite")
+    # No shuffle: a gzip file is read by one task, which writes its one folder.
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("source_id").parquet(dest))
     ms, iso = load_stamp(now)
     files = spark.createDataFrame([(p,) for p in paths], "path string")

@@ -11,8 +11,12 @@ from lakeloom.functions.text import decoded_file_path
 from lakeloom.schemas import ENVELOPE_SCHEMA
 
 
+# Names of landed log files: JSON Lines, plain or gzip (skips .tmp uploads).
+LOG_FILE_GLOB = "{*.json,*.json.gz}"
+
+
 def read_envelopes(spark: SparkSession, paths: str | Sequence[str],
-                   recursive: bool = False) -> DataFrame:
+                   recursive: bool = False, glob: str | None = None) -> DataFrame:
     """Envelopes ``{"_source": {...}}`` from plain or gzip JSON Lines files.
 
     The fixed schema avoids an inference pass over every input and keeps a
@@ -25,5 +29,7 @@ def read_envelopes(spark: SparkSession, paths: str | Sequence[str],
     reader = spark.read.schema(ENVELOPE_SCHEMA).option("mode", "PERMISSIVE")
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     df = reader.json(list(paths))
     return df.select(decoded_file_path().alias("source_file"), "_source")

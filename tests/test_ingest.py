@@ -49,6 +49,9 @@ def landing(tmp):
         raw_lines=["{not json"])
     write(root, "2024/10/logs 2024-10-01.json.gz", [env(feb1 - 86400000, "late row", "3")])
     write(root, "2024/01/logs.2024-01-05.json.gz", [env(feb1 - 5 * 86400000, "jan", "4")])
+    # An unfinished upload and a marker are not log files.
+    write(root, "2024/01/logs.2024-01-06.json.gz.tmp", [env(feb1, "partial", "5")])
+    write(root, "2024/01/_SUCCESS", [], gz=False)
     return "file:" + root + "/"
 
 
