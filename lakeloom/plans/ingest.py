@@ -47,19 +47,21 @@ def _is_log_file(path_col):
 
 
 def ingest_partitioned(spark: SparkSession, root: str, dest: str,
-                       by: str = "date") -> DataFrame:
+                       by: str = "date", rebalance: bool = False) -> DataFrame:
     """Rebuild the flat log table from every log file under ``root``.
 
     The table is written partitioned by ``by`` and replaces the whole
     destination.  A row lands in the partition of its own value (a late
-    record goes to the day of its ``ts``, not of its file).  Returns the
-    written table with ``date`` after ``datetime``.
+    record goes to the day of its ``ts``, not of its file).  The write needs
+    no shuffle unless ``rebalance`` is asked for; ``compact_partitions``
+    evens out file sizes afterwards.  Returns the written table with
+    ``date`` after ``datetime``.
     """
     if by not in FLAT_DATED_COLUMNS:
         raise ValueError(f"unknown partition column {by!r}")
     envelopes = read_envelopes(spark, root, recursive=True, glob=LOG_FILE_GLOB)
     flat = flatten_envelope(envelopes, with_date=True)
-    overwrite_partitioned(flat, dest, by)
+    overwrite_partitioned(flat, dest, by, rebalance=rebalance)
     return read_flat_table(spark, dest)
 
 

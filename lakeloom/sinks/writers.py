@@ -23,18 +23,23 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
 
 
 def overwrite_partitioned(df: DataFrame, path: str, by: str | Sequence[str],
-                          dynamic: bool = False) -> None:
+                          dynamic: bool = False, rebalance: bool = False) -> None:
     """Write a table partitioned by ``by``.
 
-    Rows are rebalanced on the partition columns first, so each output
-    partition is written by few tasks (few, large files) while AQE still
-    splits a hot value across several tasks instead of one.
+    Without ``rebalance`` each task writes the partitions its rows fall in
+    (Spark sorts locally by the partition columns), with no shuffle; input
+    already clustered by the partition value (daily log files) then gives
+    few files per partition.  ``rebalance=True`` first redistributes rows on
+    the partition columns, trading a full shuffle for fewer, larger files;
+    AQE still splits a hot value across several tasks.
 
     ``dynamic=False`` replaces the whole table; ``dynamic=True`` replaces only
     the partitions present in ``df`` and leaves the others untouched.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    w = df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols)
+    if rebalance:
+        df = df.hint("rebalance", *cols)
+    w = df.write.mode("overwrite").partitionBy(*cols)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)

@@ -23,3 +23,13 @@ def read_parquet_contract(spark: SparkSession, path: str, schema: T.StructType)
     stays text) and an empty partitioned table still has its columns.
     """
     return spark.read.schema(schema).parquet(path)
+
+
+def sql_over(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames named in the text as ``{name}``.
+
+    The frames are bound as query parameters, so no session-wide temporary
+    view is created and two jobs in one session cannot collide on a name.
+    Example: ``sql_over(spark, "SELECT c1, min(c12) FROM {t} GROUP BY c1", t=df)``.
+    """
+    return spark.sql(sql, **frames)

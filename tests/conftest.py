@@ -43,10 +43,7 @@ def sf01() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
-    if not os.path.isdir(path):
-        path = os.path.join(data_root(), "odd")
-    return path
+    return os.path.join(data_root(), "odd")
 
 
 @pytest.fixture()

@@ -77,3 +77,11 @@ def test_components_against_union_find(spark):
         groups.setdefault(find(("a", a)), set()).add(a)
     want = {a: (min(g), len(g)) for g in groups.values() for a in g}
     assert got == want
+
+
+def test_sql_over_binds_frames_without_views(spark, sf001):
+    from lakeloom.sources.tables import sql_over
+    df = spark.read.parquet(f"{sf001}/typed_sample.parquet")
+    out = sql_over(spark, "SELECT c1, count(*) AS n FROM {t} GROUP BY c1", t=df)
+    assert sum(r.n for r in out.collect()) == df.count()
+    assert "t" not in [v.name for v in spark.catalog.listTables()]
