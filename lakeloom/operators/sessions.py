@@ -4,7 +4,11 @@ Rows are first cut into pieces inside (key, hour) buckets, which spreads a
 hot key over as many tasks as it has active hours.  A bucket of one hour
 holds at most two pieces when the gap is 30 minutes or more, so the pieces of
 a key are bounded by the time it spans, not by its row count; the pieces are
-then chained into sessions with one small window per key.
+then chained into sessions with a window per key over piece-level rows.
+
+The whole computation is one pipeline over one scan: every step after the
+first shuffle either keeps the (key, bucket) partitioning or works on
+piece-level aggregates.
 """
 
 from __future__ import annotations
@@ -15,31 +19,41 @@ from pyspark.sql import functions as F
 BUCKET_MS = 3_600_000
 
 
-def sessionize(rows: DataFrame, key: str, ts: str, gap_ms: int,
-               bucket_ms: int = BUCKET_MS) -> tuple[DataFrame, DataFrame]:
-    """Assign sessions: a new session starts when the gap to the previous row
-    of the same key exceeds ``gap_ms`` (a gap of exactly ``gap_ms`` stays).
+def sessions(rows: DataFrame, key: str, ts: str, gap_ms: int, value: str | None = None,
+             bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Sessions per ``key``: a new session starts when the gap to the previous
+    row exceeds ``gap_ms`` (a gap of exactly ``gap_ms`` stays in session).
 
-    Returns ``(rows_with_piece, pieces)``: the input rows with
-    ``bucket, piece`` and the pieces with ``session_start`` (the first ``ts``
-    of their session), ``start``, ``end`` and ``rows``.
+    Returns ``key, session_start, session_end, rows`` and, when ``value`` is
+    given, ``values``: the number of distinct non-null, non-empty values.
+    Rows with a null ``ts`` must be removed by the caller.
     """
     if bucket_ms < gap_ms:
         raise ValueError("bucket must be at least the gap")
-    b = rows.withColumn("bucket", F.floor(F.col(ts) / F.lit(bucket_ms)))
-    w = Window.partitionBy(key, "bucket").orderBy(ts)
-    prev = F.lag(ts).over(w)
-    starts = (prev.isNull() | ((F.col(ts) - prev) > F.lit(gap_ms))).cast("int")
-    b = b.withColumn("_new", starts) \
-        .withColumn("piece", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
-        .drop("_new")
-    pieces = b.groupBy(key, "bucket", "piece").agg(
-        F.min(ts).alias("start"), F.max(ts).alias("end"), F.count(F.lit(1)).alias("rows"))
-    w2 = Window.partitionBy(key).orderBy("start", "bucket", "piece")
-    prev_end = F.lag("end").over(w2)
-    new_session = prev_end.isNull() | ((F.col("start") - prev_end) > F.lit(gap_ms))
-    pieces = pieces.withColumn(
-        "session_start",
-        F.last(F.when(new_session, F.col("start")), ignorenulls=True)
-        .over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-    return b, pieces
+    val = F.col(value) if value else F.lit(None).cast("string")
+    b = rows.select(F.col(key).alias("k"), F.col(ts).alias("t"), val.alias("v"),
+                    F.floor(F.col(ts) / F.lit(bucket_ms)).alias("bucket"))
+    w = Window.partitionBy("k", "bucket").orderBy("t")
+    prev = F.lag("t").over(w)
+    starts = (prev.isNull() | ((F.col("t") - prev) > F.lit(gap_ms))).cast("int")
+    b = b.withColumn("piece", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # One row per (piece, value): the only rows that move past this point.
+    pv = b.groupBy("k", "bucket", "piece", "v").agg(
+        F.min("t").alias("t0"), F.max("t").alias("t1"), F.count(F.lit(1)).alias("n"))
+    wp = Window.partitionBy("k", "bucket", "piece")
+    pv = pv.select("k", "v", "n", F.min("t0").over(wp).alias("start"),
+                   F.max("t1").over(wp).alias("end"))
+    # Pieces of one key never overlap in time, so every row of an earlier
+    # piece has a smaller start; range frames on start see whole pieces.
+    wk = Window.partitionBy("k").orderBy("start")
+    prev_end = F.max("end").over(wk.rangeBetween(Window.unboundedPreceding, -1))
+    opens = prev_end.isNull() | ((F.col("start") - prev_end) > F.lit(gap_ms))
+    pv = pv.withColumn("opens", opens)
+    session_start = F.max(F.when(F.col("opens"), F.col("start"))) \
+        .over(wk.rangeBetween(Window.unboundedPreceding, 0))
+    pv = pv.withColumn("session_start", session_start)
+    distinct_values = F.count_distinct(F.when(F.col("v") != "", F.col("v")))
+    return pv.groupBy("k", "session_start").agg(
+        F.max("end").alias("session_end"), F.sum("n").cast("bigint").alias("rows"),
+        distinct_values.cast("bigint").alias("values")) \
+        .withColumnRenamed("k", key)

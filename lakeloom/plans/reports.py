@@ -16,7 +16,7 @@ from lakeloom.functions.requests import (
     account_from_text, extract_account_id, extract_request_id, extract_uri, is_parseable)
 from lakeloom.functions.time import epoch_date, epoch_day, epoch_hour
 from lakeloom.operators.flatten import flatten_envelope
-from lakeloom.operators.sessions import sessionize
+from lakeloom.operators.sessions import sessions
 from lakeloom.operators.topk import top_k_per_group
 from lakeloom.operators.webhooks import net_flow_daily, webhook_events
 from lakeloom.plans import requests as req
@@ -219,18 +219,9 @@ def request_rows(envelopes: DataFrame) -> DataFrame:
 def account_sessions(envelopes: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions of each account's requests separated by more than ``gap_ms`` idle."""
     rows = request_rows(envelopes).where(F.col("ts").isNotNull())
-    with_piece, pieces = sessionize(rows, "account_id", "ts", gap_ms)
-    sessions = pieces.groupBy("account_id", "session_start").agg(
-        F.max("end").alias("session_end"), F.sum("rows").cast("bigint").alias("requests"))
-    piece_uris = with_piece.where(F.col("uri") != "") \
-        .select("account_id", "bucket", "piece", "uri").distinct()
-    uris = (piece_uris.join(pieces.select("account_id", "bucket", "piece", "session_start"),
-                            ["account_id", "bucket", "piece"])
-            .select("account_id", "session_start", "uri").distinct()
-            .groupBy("account_id", "session_start").agg(F.count(F.lit(1)).alias("uris")))
-    return (sessions.join(uris, ["account_id", "session_start"], "left")
-            .select("account_id", "session_start", "session_end", "requests",
-                    F.coalesce("uris", F.lit(0)).cast("bigint").alias("uris")))
+    out = sessions(rows, "account_id", "ts", gap_ms, value="uri")
+    return out.select("account_id", "session_start", "session_end",
+                      F.col("rows").alias("requests"), F.col("values").alias("uris"))
 
 
 def account_pairs(envelopes: DataFrame) -> DataFrame:

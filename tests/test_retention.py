@@ -85,3 +85,30 @@ def test_sql_over_binds_frames_without_views(spark, sf001):
     out = sql_over(spark, "SELECT c1, count(*) AS n FROM {t} GROUP BY c1", t=df)
     assert sum(r.n for r in out.collect()) == df.count()
     assert "t" not in [v.name for v in spark.catalog.listTables()]
+
+
+def test_sessions_against_brute_force(spark):
+    import random
+    from lakeloom.operators.sessions import sessions
+    rnd = random.Random(5)
+    rows = []
+    for acct in ["a", "b", "hot"]:
+        t = 0
+        for _ in range(300 if acct == "hot" else 40):
+            t += rnd.choice([1, 1000, 1_800_000, 1_800_001, 3_600_000, 7_300_000, 60_000])
+            rows.append((acct, t, rnd.choice(["", "/x", "/y", None])))
+    rows.append(("a", rows[0][1], "/z"))
+    df = spark.createDataFrame(rows, "acct string, ts long, uri string")
+    got = sorted(tuple(r) for r in sessions(df, "acct", "ts", 1_800_000, value="uri").collect())
+    flat = []
+    for acct in sorted({r[0] for r in rows}):
+        pts = sorted(((r[1], r[2]) for r in rows if r[0] == acct), key=lambda p: p[0])
+        cur = [pts[0]]
+        for p in pts[1:]:
+            if p[0] - cur[-1][0] > 1_800_000:
+                flat.append((acct, cur))
+                cur = []
+            cur.append(p)
+        flat.append((acct, cur))
+    expect = sorted((a, s[0][0], s[-1][0], len(s), len({u for _, u in s if u})) for a, s in flat)
+    assert got == expect
