@@ -139,3 +139,26 @@ def test_request_extraction_prunes_columns(spark, landing, tmp):
         .executedPlan().toString()
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "line" in read_schema and "host" not in read_schema
+
+
+def test_corrupt_ledger_raises(spark, landing, tmp):
+    ledger = tmp + "/ledger"
+    os.makedirs(ledger + "/appName=b")
+    with open(ledger + "/appName=b/part-0.parquet", "w") as f:
+        f.write("this is not parquet")  # a deliberately corrupted ledger file
+    with pytest.raises(Exception):
+        ingest.ingest_incremental(spark, landing, "file:" + tmp + "/flat", "file:" + ledger,
+                                  "b", CLOCK)
+
+
+def test_file_manifest_lists_the_store(spark, tmp):
+    from lakeloom.sources.files import file_manifest
+    root = os.path.join(tmp, "land")
+    for rel in ["a/x.json", "a/b/y.json.gz", "a/_SUCCESS", "a/.hidden", "z.csv"]:
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "w") as f:
+            f.write("{}\n")
+    got = sorted(r.path.rsplit("/land/", 1)[1] for r in file_manifest(spark, "file:" + root)
+                 .collect())
+    assert got == ["a/b/y.json.gz", "a/x.json", "z.csv"]
+    assert file_manifest(spark, "file:" + tmp + "/missing").count() == 0
