@@ -91,10 +91,12 @@ def logtype_fill(envelopes: DataFrame) -> Scored:
     """Fill missing log types with a model of the text and source fields.
 
     A multinomial logistic regression is trained on rows with a log type
-    (outside the held-out set); every flat row is returned with ``logtype``
-    filled where it was null, ``logtype_source`` (``given`` or
-    ``predicted``) and the model's confidence for filled rows.  Held-out
-    accuracy is returned with the rows.
+    outside the held-out set.  On the held-out rows it is compared with the
+    majority type of the training rows; the better of the two fills the
+    nulls, so the fill is never worse than the prior.  Every flat row is
+    returned with ``logtype`` filled where it was null, ``logtype_source``
+    (``given`` or ``predicted``) and the confidence of filled values; the
+    quality holds both held-out accuracies and which one was used.
     """
     s = "_source"
     tokens = _tokens(F.col(f"{s}._line"), {
@@ -105,27 +107,38 @@ def logtype_fill(envelopes: DataFrame) -> Scored:
         F.coalesce(held_out(F.col(f"{s}._lid")), F.lit(False)).alias("held_out"),
         tokens.alias("tokens"), "*")
     labelled = base.where(F.col("given").isNotNull())
+    train = labelled.where(~F.col("held_out"))
     indexer = StringIndexer(inputCol="given", outputCol="label")
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)
-    lr = LogisticRegression(maxIter=50, regParam=0.05, family="multinomial")
-    model = Pipeline(stages=[indexer, hashing, lr]).fit(labelled.where(~F.col("held_out")))
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES >> 2)
+    lr = LogisticRegression(maxIter=30, regParam=0.05, family="multinomial")
+    model = Pipeline(stages=[indexer, hashing, lr]).fit(train)
     labels = model.stages[0].labels
+    # StringIndexer orders labels by frequency: the first is the majority type.
+    majority = labels[0]
+    prior = train.agg(F.avg((F.col("given") == majority).cast("double"))).first()[0]
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_logtype", labels=labels)
-    scored = to_label.transform(model.transform(base.withColumn("given", F.coalesce(
-        F.col("given"), F.lit(labels[0])))))
-    check = scored.where(F.col("held_out") & F.col("_source._logtype").isNotNull()).agg(
-        F.avg((F.col("predicted_logtype") == F.col("_source._logtype")).cast("double"))
-        .alias("accuracy")).first()
+    scored = to_label.transform(model.transform(
+        base.withColumn("given", F.coalesce(F.col("given"), F.lit(majority)))))
+    truth = F.col("_source._logtype")
+    check = scored.where(F.col("held_out") & truth.isNotNull()).agg(
+        F.avg((F.col("predicted_logtype") == truth).cast("double")).alias("model"),
+        F.avg((truth == F.lit(majority)).cast("double")).alias("baseline")).first()
+    use_model = (check["model"] or 0.0) > (check["baseline"] or 0.0)
+    if use_model:
+        fill = F.col("predicted_logtype")
+        confidence = F.array_max(vector_to_array("probability"))
+    else:
+        fill, confidence = F.lit(majority), F.lit(prior)
     filled = scored.select(
-        "source_file", "_source",
-        F.coalesce(F.col("_source._logtype"), F.col("predicted_logtype")).alias("filled"),
-        F.when(F.col("_source._logtype").isNull(), F.array_max(
-            vector_to_array("probability"))).alias("confidence"))
+        "source_file", "_source", F.coalesce(truth, fill).alias("filled"),
+        F.when(truth.isNull(), confidence).alias("confidence"))
     out = flatten_envelope(filled, with_date=True, keep=("filled", "confidence")) \
         .withColumn("logtype_source", F.when(F.col("logtype").isNull(), F.lit("predicted"))
                     .otherwise(F.lit("given"))) \
         .withColumn("logtype", F.col("filled")).drop("filled")
-    return Scored(out, {"accuracy": check["accuracy"] if check else None})
+    quality = {"model_accuracy": check["model"], "baseline_accuracy": check["baseline"],
+               "used": "model" if use_model else "majority"}
+    return Scored(out, quality)
 
 
 def run_error_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
