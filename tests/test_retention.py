@@ -41,6 +41,12 @@ def test_compaction_keeps_rows_and_bounds_files(spark, odd, tmp):
             files = [f for f in os.listdir(os.path.join(tmp, "by_date", part))
                      if f.endswith(".parquet")]
             assert len(files) <= 2
+    # A second run finds nothing to do and leaves the files alone.
+    stamp = {p: os.path.getmtime(os.path.join(tmp, "by_date", p))
+             for p in os.listdir(tmp + "/by_date")}
+    retention.compact_partitions(spark, table, target_bytes=1 << 20)
+    assert stamp == {p: os.path.getmtime(os.path.join(tmp, "by_date", p))
+                     for p in os.listdir(tmp + "/by_date")}
 
 
 def test_typed_sample_round_trip_and_fail_fast(spark, sf001, tmp):
