@@ -40,3 +40,27 @@ def test_aggregations_combine_before_shuffle(spark, sf001):
     p = plan_of(reports.run_webhook_events(spark, sf001))
     assert p.count("HashAggregate") + p.count("ObjectHashAggregate") + \
         p.count("SortAggregate") >= 2
+
+
+def test_partitioned_load_and_request_extraction_do_not_shuffle(spark, tmp):
+    import gzip
+    import json
+    import os
+
+    from lakeloom.operators.flatten import flatten_envelope
+    from lakeloom.plans import requests
+    from lakeloom.sources.logs import LOG_FILE_GLOB, read_envelopes
+    folder = os.path.join(tmp, "logs", "2024", "02")
+    os.makedirs(folder)
+    with gzip.open(os.path.join(folder, "logs.2024-02-01.json.gz"), "wt") as f:
+        f.write(json.dumps({"_source": {"_ts": 1706745600000, "_line": "x" * 20}}) + "\n")
+    env = read_envelopes(spark, "file:" + tmp + "/logs", recursive=True, glob=LOG_FILE_GLOB)
+    assert "Exchange" not in plan_of(flatten_envelope(env, with_date=True))
+    table = "file:" + tmp + "/t"
+    flatten_envelope(env, with_date=True).write.partitionBy("date").parquet(table)
+    assert "Exchange" not in plan_of(requests.parse_requests(spark, table, "2024-02-01"))
+
+
+def test_heavy_hitter_threshold_is_a_scalar_subquery(spark, sf001):
+    p = plan_of(reports.run_approx_top_uris(spark, sf001))
+    assert "Subquery" in p and "CartesianProduct" not in p
