@@ -21,11 +21,6 @@ def digits_only(c, strip: str) -> Column:
     return F.translate(_col(c), strip, "")
 
 
-def last_digit_run(file_name) -> Column:
-    """Last run of digits in a file name, or null when it has none."""
-    return F.regexp_extract(_col(file_name), r"(\d+)\D*$", 1).alias("date_digits")
-
-
 def decoded_file_path() -> Column:
     """The path of the file a row was read from, as the store lists it.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.amounts import amount_is_bad, amount_is_empty, parse_amount
-from lakeloom.functions.text import blank_to_null, file_name_of, last_digit_run
+from lakeloom.functions.text import blank_to_null, file_name_of
 from lakeloom.functions.webhooks_match import statement_event_ref
 from lakeloom.operators.filters import drop_total_rows
 from lakeloom.schemas import (

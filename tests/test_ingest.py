@@ -11,7 +11,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeloom.plans import ingest, requests
 
