@@ -96,3 +96,21 @@ def test_error_alerts_once_per_window(spark, tmp):
     rows = read_upserted(spark, state, ["app", "window_start"],
                          ["app", "window_start", "errors"]).collect()
     assert [(r.app, r.errors) for r in rows] == [("a", 7)]
+
+
+def test_webhook_totals_count_each_event_once(spark, tmp):
+    src, state = tmp + "/src", "file:" + tmp + "/totals"
+    now = time.time() - 100
+
+    def body(ref, amount, direction):
+        return (f'12:00:00.000 body:%{{\\n  "account" => 7,\\n  "amount" => {amount},\\n'
+                f'  "direction" => "{direction}",\\n  "event_ref" => {ref},\\n  "kind" => "Fee"\\n}}')
+    land(src, "f1.json.gz", [rec(T0, "1", body(1, "10.00", "Credit")),
+                             rec(T0, "2", body(2, "3.50", "Debit"))], now)
+    jobs.stream_webhook_totals(spark, "file:" + src, state, "file:" + tmp + "/ck").awaitTermination()
+    land(src, "f2.json.gz", [rec(T0, "1", body(1, "10.00", "Credit")),
+                             rec(T0 + 86400000, "3", body(3, "1.25", "Credit"))], now + 1)
+    jobs.stream_webhook_totals(spark, "file:" + src, state, "file:" + tmp + "/ck").awaitTermination()
+    got = sorted((r.day.isoformat(), float(r.credit), float(r.debit), float(r.net), r.events)
+                 for r in jobs.read_webhook_totals(spark, state).collect())
+    assert got == [("2024-02-01", 10.0, 3.5, 6.5, 2), ("2024-02-02", 1.25, 0.0, 1.25, 1)]
