@@ -118,3 +118,27 @@ def test_sessions_against_brute_force(spark):
         flat.append((acct, cur))
     expect = sorted((a, s[0][0], s[-1][0], len(s), len({u for _, u in s if u})) for a, s in flat)
     assert got == expect
+
+
+def test_account_components_against_union_find(spark, sf001):
+    from lakeloom.plans import reports
+    pairs = reports.account_pairs(spark.read.parquet(f"{sf001}/log_records.parquet"))
+    edges = [(r.account_id, r.ipremote) for r in pairs.collect()]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for a, ip in edges:
+        ra, rb = find(("a", a)), find(("i", ip))
+        if ra != rb:
+            parent[ra] = rb
+    groups = {}
+    for a, _ in edges:
+        groups.setdefault(find(("a", a)), set()).add(a)
+    want = {a: (min(g), len(g)) for g in groups.values() for a in g}
+    got = {r.account_id: (r.component, r.size)
+           for r in connected_components(pairs, "account_id", "ipremote").collect()}
+    assert got == want and len(got) > 10
