@@ -37,25 +37,38 @@ def extract_clock(line) -> Column:
     return F.substring(_col(line), 1, MIN_LINE_LENGTH)
 
 
+def _if_contains(line, literal: str, value: Column, otherwise: Column) -> Column:
+    """``value`` when the line contains ``literal``; the cheap substring test
+    spares the regular expression on the many lines that cannot match.
+    Null lines stay null."""
+    line = _col(line)
+    return F.when(line.isNull(), F.lit(None)) \
+        .when(F.contains(line, F.lit(literal)), value).otherwise(otherwise)
+
+
 def extract_request_id(line) -> Column:
     """Token after the first ``request_id=``, with any repeated prefix removed."""
     token = F.regexp_extract(_col(line), REQUEST_ID_PATTERN, 1)
-    return F.replace(token, F.lit("request_id="), F.lit(""))
+    return _if_contains(line, "request_id=", F.replace(token, F.lit("request_id="), F.lit("")),
+                        F.lit(""))
 
 
 def extract_line_token(line) -> Column:
     """Whole first ``line=...`` token (also inside ``deadline=``), else ``0``."""
-    return F.coalesce(F.regexp_substr(_col(line), F.lit(LINE_TOKEN_PATTERN)), F.lit("0"))
+    token = F.coalesce(F.regexp_substr(_col(line), F.lit(LINE_TOKEN_PATTERN)), F.lit("0"))
+    return _if_contains(line, "line=", token, F.lit("0"))
 
 
 def extract_account_id(line) -> Column:
     """Quoted value after ``account_id" => ``; empty if absent or unquoted."""
-    return F.regexp_extract(_col(line), ACCOUNT_ID_PATTERN, 1)
+    return _if_contains(line, 'account_id" => "',
+                        F.regexp_extract(_col(line), ACCOUNT_ID_PATTERN, 1), F.lit(""))
 
 
 def extract_uri(line) -> Column:
     """Path inside ``{"URI", "..."}``; empty if absent."""
-    return F.regexp_extract(_col(line), URI_PATTERN, 1)
+    return _if_contains(line, '{"URI", "', F.regexp_extract(_col(line), URI_PATTERN, 1),
+                        F.lit(""))
 
 
 def is_parseable(line) -> Column:
