@@ -32,3 +32,29 @@ def read_upserted(spark: SparkSession, path: str, keys: Sequence[str],
     best = log.groupBy(*keys).agg(F.max(F.struct("batch", *others)).alias("v"))
     return best.select(*[F.col(k) for k in keys], *[F.col(f"v.{c}").alias(c) for c in others]) \
         .select(*columns)
+
+
+def first_time_log(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function appending only rows whose key no earlier batch
+    wrote: each key is emitted once.  Earlier means a smaller batch id, so a
+    batch replayed after a failure sees the same history and rewrites the
+    same folder."""
+    base = path.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch
+        if _has_batches(spark, base):
+            seen = spark.read.parquet(base).where(F.col("batch") < batch_id).select(*keys)
+            fresh = batch.join(seen.distinct(), list(keys), "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+    return write
+
+
+def _has_batches(spark: SparkSession, base: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(base)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False
+    return any(s.getPath().getName().startswith("batch=") for s in fs.listStatus(p))

@@ -86,16 +86,25 @@ def test_dedup_by_lid_across_batches(spark, tmp):
 
 
 def test_error_alerts_once_per_window(spark, tmp):
-    src, state = tmp + "/src", "file:" + tmp + "/alerts"
+    src, state = tmp + "/src", "file:" + tmp + "/counts"
+    alerts = "file:" + tmp + "/alerts"
     now = time.time() - 100
+
+    def run():
+        jobs.stream_error_alerts(spark, "file:" + src, state, "file:" + tmp + "/ck",
+                                 alerts=alerts).awaitTermination()
     land(src, "f1.json.gz", [rec(T0 + i, str(i), "e", level="ERROR ") for i in range(4)], now)
-    jobs.stream_error_alerts(spark, "file:" + src, state, "file:" + tmp + "/ck").awaitTermination()
+    run()
     land(src, "f2.json.gz", [rec(T0 + 10 + i, str(10 + i), "e", level="error") for i in range(3)],
          now + 1)
-    jobs.stream_error_alerts(spark, "file:" + src, state, "file:" + tmp + "/ck").awaitTermination()
+    run()
+    land(src, "f3.json.gz", [rec(T0 + 20, "20", "e", level="error")], now + 2)
+    run()
     rows = read_upserted(spark, state, ["app", "window_start"],
                          ["app", "window_start", "errors"]).collect()
-    assert [(r.app, r.errors) for r in rows] == [("a", 7)]
+    assert [(r.app, r.errors) for r in rows] == [("a", 8)]
+    emitted = spark.read.parquet(alerts).collect()
+    assert [(r.app, r.errors) for r in emitted] == [("a", 7)]
 
 
 def test_webhook_totals_count_each_event_once(spark, tmp):
