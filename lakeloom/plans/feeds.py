@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.amounts import amount_is_bad, amount_is_empty, parse_amount
@@ -340,6 +340,24 @@ def statement_daily_by_cost_centre(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum("ValorDestino"), F.lit(0)).cast("decimal(38,2)").alias("destino"))
 
 
+def statement_running_balance(raw: DataFrame) -> DataFrame:
+    """Per account and day code: the day's net movement (credit - debit, null
+    amounts add nothing) and the running balance up to that day.
+
+    Rows are summed per (account, day) first, so the running window per
+    account spans days, not statement lines; a hot account stays cheap.
+    """
+    dec = "decimal(38,2)"
+    daily = statement_rows(raw).groupBy("Id_Conta", "Data_Cod").agg(
+        (F.coalesce(F.sum("ValorCredito"), F.lit(0))
+         - F.coalesce(F.sum("ValorDebito"), F.lit(0))).cast(dec).alias("day_net"),
+        F.count(F.lit(1)).alias("lines"))
+    w = Window.partitionBy("Id_Conta").orderBy(F.col("Data_Cod").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("balance", F.sum("day_net").over(w).cast(dec)) \
+        .select("Id_Conta", "Data_Cod", "day_net", "lines", "balance")
+
+
 def statement_webhook_match(raw: DataFrame, events: DataFrame) -> DataFrame:
     """Each statement row against the webhook event of its transaction code:
     ``unmatched``, ``account_mismatch``, ``amount_mismatch`` or ``ok``."""
@@ -425,3 +443,7 @@ def run_statement_webhook_match(spark, data_dir):
     from lakeloom.operators.webhooks import webhook_events
     return statement_webhook_match(_t(spark, data_dir, "account_statement"),
                                    webhook_events(_t(spark, data_dir, "log_records")))
+
+
+def run_statement_running_balance(spark, data_dir):
+    return statement_running_balance(_t(spark, data_dir, "account_statement"))

@@ -128,6 +128,19 @@ FROM ({STATEMENT_ROWS}) GROUP BY 1, 2, 3
 """
 
 
+# Day net and running balance per account.
+STATEMENT_RUNNING_BALANCE = f"""
+WITH d AS (SELECT Id_Conta, Data_Cod,
+    CAST(coalesce(sum(ValorCredito), 0) - coalesce(sum(ValorDebito), 0) AS DECIMAL(38,2)) AS day_net,
+    count(*) AS lines
+  FROM ({STATEMENT_ROWS}) GROUP BY 1, 2)
+SELECT Id_Conta, Data_Cod, day_net, lines,
+  CAST(sum(day_net) OVER (PARTITION BY Id_Conta ORDER BY Data_Cod ASC NULLS FIRST
+                          ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,2)) AS balance
+FROM d
+"""
+
+
 def statement_webhook_match(webhook_events_sql: str) -> str:
     """Statement rows against webhook events by transaction code."""
     return f"""

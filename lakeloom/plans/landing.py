@@ -33,6 +33,21 @@ def loaded_log_files(listing: DataFrame, ledger: DataFrame, root: str = LOG_ROOT
     return ledger_ops.loaded_files(log_candidates(listing, root), ledger)
 
 
+def ledger_load_history(ledger: DataFrame) -> DataFrame:
+    """Per bucket and UTC load day: ledger entries, distinct files, first and
+    last load time (epoch ms).  Shows when loads ran and how much each took in."""
+    from pyspark.sql import functions as F
+    from lakeloom.functions.time import epoch_date
+    return ledger.groupBy("appName", epoch_date(F.col("timestamp")).alias("load_day")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_distinct("fileSourceName").alias("files"),
+        F.min("timestamp").alias("first_load"), F.max("timestamp").alias("last_load"))
+
+
+def run_ledger_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_load_history(read_table(spark, data_dir, "load_ledger"))
+
+
 def run_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_log_files(read_table(spark, data_dir, "landing_files"),
                              read_table(spark, data_dir, "load_ledger"))

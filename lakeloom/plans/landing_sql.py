@@ -35,3 +35,11 @@ SELECT fileSourceName, count(*) AS entries, count(DISTINCT appName) AS apps,
 FROM load_ledger GROUP BY fileSourceName
 HAVING count(*) > 1 OR count(DISTINCT appName) > 1 OR NOT listed
 """
+
+# Ledger entries, distinct files and first/last load per bucket and load day.
+LEDGER_LOAD_HISTORY = """
+SELECT appName, CAST(epoch_ms(timestamp) AS DATE) AS load_day, count(*) AS entries,
+  count(DISTINCT fileSourceName) AS files, min(timestamp) AS first_load,
+  max(timestamp) AS last_load
+FROM load_ledger GROUP BY 1, 2
+"""

@@ -35,6 +35,8 @@ CASES = [
     (landing.run_file_manifest, landing_sql.FILE_MANIFEST),
     (landing.run_filter_data_files, landing_sql.FILTER_DATA_FILES),
     (landing.run_ledger_audit, landing_sql.LEDGER_AUDIT),
+    (landing.run_ledger_load_history, landing_sql.LEDGER_LOAD_HISTORY),
+    (feeds.run_statement_running_balance, feeds_sql.STATEMENT_RUNNING_BALANCE),
     (typed.run_range_min_max_report, typed.RANGE_MIN_MAX_SQL),
     (feeds.run_orders_with_returns, feeds_sql.ORDERS_WITH_RETURNS),
     (feeds.run_orphan_returns, feeds_sql.ORPHAN_RETURNS),
