@@ -57,3 +57,37 @@ def sessions(rows: DataFrame, key: str, ts: str, gap_ms: int, value: str | None
         F.max("end").alias("session_end"), F.sum("n").cast("bigint").alias("rows"),
         distinct_values.cast("bigint").alias("values")) \
         .withColumnRenamed("k", key)
+
+
+def longest_gaps(rows: DataFrame, key: str, ts: str, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Per key: the longest time between consecutive rows (``gap``, with its
+    ``gap_start`` and ``gap_end``; the earliest on ties) and the row count.
+
+    Gaps inside a (key, hour) bucket come from a window over that bucket;
+    gaps across buckets from each bucket's first and last time, chained per
+    key over bucket summaries (bounded by the hours a key is active).  A key
+    with one row has a null gap.
+    """
+    b = rows.select(F.col(key).alias("k"), F.col(ts).alias("t"),
+                    F.floor(F.col(ts) / F.lit(bucket_ms)).alias("bucket"))
+    w = Window.partitionBy("k", "bucket").orderBy("t")
+    inner = b.withColumn("prev", F.lag("t").over(w))
+    # max over (gap, -start) = longest gap, earliest start on ties
+    best = F.max(F.when(F.col("prev").isNotNull(), F.struct(
+        (F.col("t") - F.col("prev")).alias("gap"), (-F.col("prev")).alias("neg_start"),
+        F.col("t").alias("end"))))
+    per_bucket = inner.groupBy("k", "bucket").agg(
+        F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("n"),
+        best.alias("inner"))
+    wk = Window.partitionBy("k").orderBy("bucket")
+    prev_last = F.lag("last").over(wk)
+    across = F.when(prev_last.isNotNull(), F.struct(
+        (F.col("first") - prev_last).alias("gap"), (-prev_last).alias("neg_start"),
+        F.col("first").alias("end")))
+    per_bucket = per_bucket.withColumn("across", across)
+    out = per_bucket.groupBy("k").agg(
+        F.greatest(F.max("inner"), F.max("across")).alias("g"),
+        F.sum("n").cast("bigint").alias("rows"))
+    return out.select(F.col("k").alias(key), F.col("g.gap").alias("gap"),
+                      (-F.col("g.neg_start")).alias("gap_start"), F.col("g.end").alias("gap_end"),
+                      "rows")

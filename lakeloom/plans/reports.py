@@ -16,7 +16,7 @@ from lakeloom.functions.requests import (
     account_from_text, extract_account_id, extract_request_id, extract_uri, is_parseable)
 from lakeloom.functions.time import epoch_date, epoch_day, epoch_hour
 from lakeloom.operators.flatten import flatten_envelope
-from lakeloom.operators.sessions import sessions
+from lakeloom.operators.sessions import longest_gaps, sessions
 from lakeloom.operators.topk import top_k_per_group
 from lakeloom.operators.webhooks import net_flow_daily, webhook_events
 from lakeloom.plans import requests as req
@@ -224,6 +224,13 @@ def account_sessions(envelopes: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Data
                       F.col("rows").alias("requests"), F.col("values").alias("uris"))
 
 
+def account_activity_gaps(envelopes: DataFrame) -> DataFrame:
+    """Per requesting account: its longest silence between consecutive
+    requests (ms, with start and end time) and its request count."""
+    rows = request_rows(envelopes).where(F.col("ts").isNotNull())
+    return longest_gaps(rows, "account_id", "ts").withColumnRenamed("rows", "requests")
+
+
 def account_pairs(envelopes: DataFrame) -> DataFrame:
     """Distinct (account, remote IP) edges of request rows."""
     return request_rows(envelopes).where(F.col("ipremote").isNotNull()) \
@@ -384,3 +391,7 @@ def run_account_breakdown(spark, data_dir):
 
 def run_account_breakdown_json(spark, data_dir):
     return req.account_breakdown_json(flatten_envelope(envelopes_of(spark, data_dir)), "app")
+
+
+def run_account_activity_gaps(spark, data_dir):
+    return account_activity_gaps(envelopes_of(spark, data_dir))

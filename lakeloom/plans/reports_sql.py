@@ -192,3 +192,19 @@ SELECT account, '[' || coalesce(string_agg(json_object(value, n)::VARCHAR, ',' O
                                FILTER (WHERE value IS NOT NULL), '') || ']' AS counts
 FROM b GROUP BY account
 """
+
+# Longest gap between consecutive requests per account (earliest on ties).
+ACCOUNT_ACTIVITY_GAPS = f"""
+WITH r AS (SELECT {_ACCOUNT} AS account_id, ts FROM {_BASE} WHERE ts IS NOT NULL),
+g AS (SELECT account_id, ts, ts - lag(ts) OVER (PARTITION BY account_id ORDER BY ts) AS gap,
+             lag(ts) OVER (PARTITION BY account_id ORDER BY ts) AS prev
+      FROM r WHERE account_id <> ''),
+best AS (SELECT account_id, gap, prev AS gap_start, ts AS gap_end,
+                row_number() OVER (PARTITION BY account_id ORDER BY gap DESC NULLS LAST, prev) AS rn
+         FROM g)
+SELECT b.account_id, CASE WHEN c.n > 1 THEN b.gap END AS gap,
+  CASE WHEN c.n > 1 THEN b.gap_start END AS gap_start,
+  CASE WHEN c.n > 1 THEN b.gap_end END AS gap_end, c.n AS requests
+FROM best b JOIN (SELECT account_id, count(*) AS n FROM g GROUP BY 1) c USING (account_id)
+WHERE b.rn = 1
+"""

@@ -24,6 +24,7 @@ CASES = [
     (reports.run_busiest_accounts_per_day, reports_sql.BUSIEST_ACCOUNTS_PER_DAY),
     (reports.run_newest_lines, reports_sql.NEWEST_LINES),
     (reports.run_account_sessions, reports_sql.ACCOUNT_SESSIONS),
+    (reports.run_account_activity_gaps, reports_sql.ACCOUNT_ACTIVITY_GAPS),
     (reports.run_webhook_events, reports_sql.WEBHOOK_EVENTS),
     (reports.run_webhook_net_flow_daily, reports_sql.WEBHOOK_NET_FLOW_DAILY),
     (reports.run_lines_in_range, reports_sql.LINES_IN_RANGE),
