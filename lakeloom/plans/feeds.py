@@ -277,11 +277,14 @@ def load_account_statement(spark: SparkSession, src: str, dest: str) -> LoadResu
     parse become null and are counted per amount column (one aggregate over
     the same rows, returned in ``metrics``).
     """
-    rows, _ = read_csv_header(spark, src, STATEMENT_COLUMNS, sep=";")
+    rows, headers = read_csv_header(spark, src, STATEMENT_COLUMNS, sep=";")
     typed = statement_rows(rows)
     overwrite_parquet(typed.select(*STATEMENT_COLUMNS), dest)
     counts = typed.agg(*amount_error_counts()).first().asDict()
-    return LoadResult(spark.read.parquet(dest).select(*STATEMENT_COLUMNS), metrics=counts)
+    listed = file_manifest(spark, src).select("path")
+    rejected = listed.join(headers.select(F.col("source_file").alias("path")), "path", "left_anti") \
+        .withColumn("reason", F.lit("header does not name every column"))
+    return LoadResult(spark.read.parquet(dest).select(*STATEMENT_COLUMNS), rejected, counts)
 
 
 def statement_amount_errors(raw: DataFrame) -> DataFrame:

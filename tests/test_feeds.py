@@ -97,7 +97,9 @@ def test_load_statement(spark, tmp):
         "CC01;20240102;02/01/2024;;52;COMPRA;Compra;m;1;1;0;1\n"
         "CC01;20240102;02/01/2024;total geral;53;TARIFA;x;m;n/d;;2.5;7\n"
         "CC01;;;Total Geral;;;;;1,00;1.234,56;;\n")
+    put(d, "extrato_short.csv", "Centro_Custo;Id_Conta\nCC02;9\n")
     res = feeds.load_account_statement(spark, "file:" + d, "file:" + tmp + "/t")
+    assert [os.path.basename(r.path) for r in res.rejected.collect()] == ["extrato_short.csv"]
     rows = sorted(res.table.collect(), key=lambda r: r.Cod_Transacao)
     assert [r.Cod_Transacao for r in rows] == ["51", "53"]
     assert rows[0].ValorDebito == Decimal("1234.56") and rows[0].ValorSaldo == Decimal("-1234.56")
