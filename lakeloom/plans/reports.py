@@ -22,10 +22,10 @@ from lakeloom.operators.webhooks import net_flow_daily, webhook_events
 from lakeloom.plans import requests as req
 from lakeloom.sources.tables import read_table
 
+# Idle time that ends a request session.
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
-
 def _line() -> F.Column:
     return F.col("_source._line")
 
