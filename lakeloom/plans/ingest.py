@@ -7,10 +7,11 @@
   load over one month folder, one year, or the whole landing area.
 
 Idempotency of the incremental load: data and ledger cannot commit together,
-so the flat table is partitioned by ``source_id`` (a hash of the input path)
-and written with dynamic partition overwrite.  A rerun after a stop between
-the data write and the ledger write replaces the file's own partition instead
-of duplicating it.  Readers of the table select the flat columns.
+so the flat table is partitioned by ``date`` and then ``source_id`` (a hash of
+the input path) and written with dynamic partition overwrite.  A rerun after a
+stop between the data write and the ledger write replaces the file's own
+folders instead of duplicating them, and readers still prune by day.  Readers
+of the table select the flat columns.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from lakeloom.operators.filters import validate_year_month
 from lakeloom.operators.flatten import flatten_envelope
 from lakeloom.operators.ledger import pending_files
 from lakeloom.schemas import (
-    FLAT_COLUMNS, FLAT_DATED_COLUMNS, FLAT_DATED_SCHEMA, FLAT_SCHEMA, LEDGER_SCHEMA)
+    FLAT_COLUMNS, FLAT_DATED_COLUMNS, FLAT_DATED_SCHEMA, LEDGER_SCHEMA)
 from lakeloom.sinks.writers import ledger_append, overwrite_partitioned
 from lakeloom.sources.files import file_manifest
 from lakeloom.sources.logs import LOG_FILE_GLOB, read_envelopes
@@ -110,12 +111,12 @@ def ingest_incremental(spark: SparkSession, root: str, dest: str, ledger_path: s
     if not paths:
         return spark.createDataFrame([], FLAT_DATED_SCHEMA).select(*FLAT_COLUMNS)
     envelopes = read_envelopes(spark, paths)
-    rows = flatten_envelope(envelopes, keep=("source_file",)) \
+    rows = flatten_envelope(envelopes, with_date=True, keep=("source_file",)) \
         .withColumn("source_id", source_id(F.col("source_file"))) \
         .drop("source_file")
-    # No shuffle: a gzip file is read by one task, which writes its one folder.
-    (rows.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("source_id").parquet(dest))
+    # No shuffle: a gzip file is read by one task, which writes its own folders.
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date", "source_id").parquet(dest))
     ms, iso = load_stamp(now)
     files = spark.createDataFrame([(p,) for p in paths], "path string")
     ledger_append(files, app_name, ledger_path, ms, iso)
@@ -134,8 +135,9 @@ def source_id_of(path: str) -> str:
 
 
 def read_loaded(spark: SparkSession, dest: str) -> DataFrame:
-    """The incrementally loaded flat table with its ``source_id`` partition."""
-    full = T.StructType(FLAT_SCHEMA.fields + [T.StructField("source_id", T.StringType())])
+    """The incrementally loaded flat table with its ``date`` and ``source_id``
+    partition columns."""
+    full = T.StructType(FLAT_DATED_SCHEMA.fields + [T.StructField("source_id", T.StringType())])
     return spark.read.schema(full).parquet(dest)
 
 
