@@ -7,11 +7,13 @@
   load over one month folder, one year, or the whole landing area.
 
 Idempotency of the incremental load: data and ledger cannot commit together,
-so the flat table is partitioned by ``date`` and then ``source_id`` (a hash of
-the input path) and written with dynamic partition overwrite.  A rerun after a
-stop between the data write and the ledger write replaces the file's own
-folders instead of duplicating them, and readers still prune by day.  Readers
-of the table select the flat columns.
+so the flat table is partitioned by ``source_id`` (a hash of the input path)
+and written with dynamic partition overwrite.  A rerun after a stop between
+the data write and the ledger write replaces the file's own folder instead of
+duplicating it.  The table also stores ``date``: daily input files are
+time-clustered, so Parquet statistics on ``date`` and ``ts`` let day filters
+skip most files without a folder per (day, file) pair.  Readers of the table
+select the flat columns.
 """
 
 from __future__ import annotations
@@ -114,9 +116,9 @@ def ingest_incremental(spark: SparkSession, root: str, dest: str, ledger_path: s
     rows = flatten_envelope(envelopes, with_date=True, keep=("source_file",)) \
         .withColumn("source_id", source_id(F.col("source_file"))) \
         .drop("source_file")
-    # No shuffle: a gzip file is read by one task, which writes its own folders.
+    # No shuffle: a gzip file is read by one task, which writes its own folder.
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "source_id").parquet(dest))
+     .partitionBy("source_id").parquet(dest))
     ms, iso = load_stamp(now)
     files = spark.createDataFrame([(p,) for p in paths], "path string")
     ledger_append(files, app_name, ledger_path, ms, iso)
@@ -135,8 +137,8 @@ def source_id_of(path: str) -> str:
 
 
 def read_loaded(spark: SparkSession, dest: str) -> DataFrame:
-    """The incrementally loaded flat table with its ``date`` and ``source_id``
-    partition columns."""
+    """The incrementally loaded flat table with ``date`` and its ``source_id``
+    partition column."""
     full = T.StructType(FLAT_DATED_SCHEMA.fields + [T.StructField("source_id", T.StringType())])
     return spark.read.schema(full).parquet(dest)
 
