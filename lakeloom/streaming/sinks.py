@@ -24,16 +24,69 @@ def upsert_log(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_upserted(spark: SparkSession, path: str, keys: Sequence[str],
-                  columns: Sequence[str]) -> DataFrame:
-    """Latest version of each key across all batch folders."""
-    log = spark.read.parquet(path)
+def _snapshots(path: str) -> str:
+    return path.rstrip("/") + ".snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(_snapshots(path))
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    ids = [int(st.getPath().getName()[3:]) for st in fs.listStatus(p)
+           if st.getPath().getName().startswith("id=")
+           and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return max(ids) if ids else None
+
+
+def _state(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str],
+           upto: int | None = None) -> DataFrame:
+    """Latest row per key from the newest usable snapshot plus the batch
+    folders after it (pruned on the ``batch`` partition column)."""
     others = [c for c in columns if c not in keys]
+    log = spark.read.parquet(path)
+    if upto is not None:
+        log = log.where(F.col("batch") <= upto)
+    snap_id = _latest_snapshot(spark, path)
+    if snap_id is not None and (upto is None or snap_id <= upto):
+        snap = spark.read.parquet(f"{_snapshots(path)}/id={snap_id}") \
+            .withColumn("batch", F.lit(snap_id).cast(log.schema["batch"].dataType))
+        log = log.where(F.col("batch") > snap_id).select(*snap.columns).unionByName(snap)
     best = log.groupBy(*keys).agg(F.max(F.struct("batch", *others)).alias("v"))
     return best.select(*[F.col(k) for k in keys], *[F.col(f"v.{c}").alias(c) for c in others]) \
         .select(*columns)
 
 
+def read_upserted(spark: SparkSession, path: str, keys: Sequence[str],
+                  columns: Sequence[str]) -> DataFrame:
+    """Latest version of each key: the current state table."""
+    return _state(spark, path, keys, columns)
+
+
+def snapshot_upserted(spark: SparkSession, path: str, keys: Sequence[str],
+                      columns: Sequence[str]) -> int | None:
+    """Write the state up to the last finished batch as a snapshot tagged with
+    that batch id.  Later reads start from it and scan only newer batch
+    folders, so read cost stops growing with the stream's age; nothing is
+    deleted.  Returns the snapshot id, or None when the log is empty.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    ids = [int(st.getPath().getName()[len("batch="):]) for st in fs.listStatus(p)
+           if st.getPath().getName().startswith("batch=")]
+    if not ids:
+        return None
+    last = max(ids)
+    if _latest_snapshot(spark, path) != last:
+        _state(spark, path, keys, columns, upto=last).write.mode("overwrite") \
+            .parquet(f"{_snapshots(path)}/id={last}")
+    return last
+
+
 def first_time_log(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function appending only rows whose key no earlier batch
     wrote: each key is emitted once.  Earlier means a smaller batch id, so a

@@ -123,3 +123,18 @@ def test_webhook_totals_count_each_event_once(spark, tmp):
     got = sorted((r.day.isoformat(), float(r.credit), float(r.debit), float(r.net), r.events)
                  for r in jobs.read_webhook_totals(spark, state).collect())
     assert got == [("2024-02-01", 10.0, 3.5, 6.5, 2), ("2024-02-02", 1.25, 0.0, 1.25, 1)]
+
+
+def test_snapshot_keeps_state_and_later_batches(spark, tmp):
+    from lakeloom.streaming.sinks import snapshot_upserted, upsert_log
+    path = "file:" + tmp + "/log"
+    write = upsert_log(path)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
+    write(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    assert snapshot_upserted(spark, path, ["k"], ["k", "n"]) == 1
+    write(spark.createDataFrame([("b", 5), ("c", 1)], "k string, n long"), 2)
+    got = sorted(tuple(r) for r in read_upserted(spark, path, ["k"], ["k", "n"]).collect())
+    assert got == [("a", 2), ("b", 5), ("c", 1)]
+    assert snapshot_upserted(spark, path, ["k"], ["k", "n"]) == 2
+    again = sorted(tuple(r) for r in read_upserted(spark, path, ["k"], ["k", "n"]).collect())
+    assert again == got
