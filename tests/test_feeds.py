@@ -35,6 +35,8 @@ def orders(tmp):
         + ";".join(["x"] + ["Bob", "RJ", "C", "0100", "B", "R", "9", "9", "9", "9", "123",
                             "ACME", "100001", "1"]) + "\n")
     put(d, "orders_latest.csv", HEADER + "\n3;1;N;1;1;1;1;1;R;B;1;C;SP;D\n")
+    # A spreadsheet export starting with a byte-order mark.
+    put(d, "orders_20240202.csv", "\ufeff" + HEADER + "\n6;1;N;1;1;1;1;1;R;B;1;C;SP;D\n")
     put(d, "orders_20240119.cvs", HEADER + "\n4;1;N;1;1;1;1;1;R;B;1;C;SP;D\n")
     put(d, "orders_20240126.csv", "orderId;companyId\n5;1\n")
     return "file:" + d
@@ -43,7 +45,8 @@ def orders(tmp):
 def test_load_card_orders(spark, orders, tmp):
     res = feeds.load_card_orders(spark, orders, "file:" + tmp + "/table")
     rows = {(r.orderId, r.date): r for r in res.table.collect()}
-    assert sorted(rows) == [("1", "20240105"), ("1", "20240112"), ("2", "20240105")]
+    assert sorted(rows) == [("1", "20240105"), ("1", "20240112"), ("2", "20240105"),
+                            ("6", "20240202")]
     assert res.table.columns == ORDER_COLUMNS
     assert rows[("1", "20240112")].destinatario == "Bob"
     assert rows[("1", "20240112")].estado == "RJ" and rows[("1", "20240112")].cnpj == "123"
@@ -69,13 +72,13 @@ def test_merge_orders_one_file_at_a_time_equals_all(spark, orders, tmp):
     one = feeds.merge_card_orders(spark, "file:" + tmp + "/m1", all_rows)
     want = sorted(tuple(r) for r in one.collect())
     table = "file:" + tmp + "/m2"
-    for name in ["orders_20240105.csv", "orders 20240112.csv"]:
+    for name in ["orders_20240105.csv", "orders 20240112.csv", "orders_20240202.csv"]:
         rows, _ = read_csv_header(spark, "file:" + os.path.join(folder, name), ORDER_FILE_COLUMNS)
         feeds.merge_card_orders(spark, table, rows)
     again, _ = read_csv_header(spark, "file:" + os.path.join(folder, "orders_20240105.csv"),
                                ORDER_FILE_COLUMNS)
     got = sorted(tuple(r) for r in feeds.merge_card_orders(spark, table, again).collect())
-    assert got == want and len(want) == 2
+    assert got == want and len(want) == 3
 
 
 def test_load_returns_single_file_folder(spark, tmp):
