@@ -2,7 +2,7 @@
 
 Features are hashed whitespace tokens of the log text plus tagged tokens of
 the source fields (app, log type, file, host, tags), so no vocabulary pass is
-needed and training is Spark's distributed logistic regression.  Models are
+needed; training is Spark's distributed logistic regression or naive Bayes.  Models are
 trained only on rows outside the held-out set, and the held-out quality is
 returned next to the scores.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,8 +90,8 @@ def error_line_classifier(envelopes: DataFrame, threshold: float = 0.5) -> Score
 def logtype_fill(envelopes: DataFrame) -> Scored:
     """Fill missing log types with a model of the text and source fields.
 
-    A multinomial logistic regression is trained on rows with a log type
-    outside the held-out set.  On the held-out rows it is compared with the
+    A multinomial naive Bayes model (one aggregation pass over the training
+    rows) is trained on rows with a log type outside the held-out set.  On the held-out rows it is compared with the
     majority type of the training rows; the better of the two fills the
     nulls, so the fill is never worse than the prior.  Every flat row is
     returned with ``logtype`` filled where it was null, ``logtype_source``
@@ -109,9 +109,9 @@ def logtype_fill(envelopes: DataFrame) -> Scored:
     labelled = base.where(F.col("given").isNotNull())
     train = labelled.where(~F.col("held_out"))
     indexer = StringIndexer(inputCol="given", outputCol="label")
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES >> 2)
-    lr = LogisticRegression(maxIter=30, regParam=0.05, family="multinomial")
-    model = Pipeline(stages=[indexer, hashing, lr]).fit(train)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)
+    nb = NaiveBayes(modelType="multinomial", smoothing=1.0)
+    model = Pipeline(stages=[indexer, hashing, nb]).fit(train)
     labels = model.stages[0].labels
     # StringIndexer orders labels by frequency: the first is the majority type.
     majority = labels[0]
