@@ -36,6 +36,8 @@ from lakeloom.sources.logs import LOG_FILE_GLOB, read_envelopes
 
 # Names of landed log files: JSON Lines, plain or gzip.
 LOG_SUFFIXES = (".json", ".json.gz")
+# Largest number of file ids filtered with a literal list; more use a join.
+MAX_LITERAL_IDS = 10_000
 
 
 def _join(root: str, *parts: str) -> str:
@@ -123,7 +125,15 @@ def ingest_incremental(spark: SparkSession, root: str, dest: str, ledger_path: s
     files = spark.createDataFrame([(p,) for p in paths], "path string")
     ledger_append(files, app_name, ledger_path, ms, iso)
     ids = [source_id_of(p) for p in paths]
-    return read_loaded(spark, dest).where(F.col("source_id").isin(ids)).select(*FLAT_COLUMNS)
+    loaded = read_loaded(spark, dest)
+    if len(ids) <= MAX_LITERAL_IDS:
+        loaded = loaded.where(F.col("source_id").isin(ids))
+    else:
+        # A semi join on the partition column; dynamic partition pruning
+        # still reads only this run's folders.
+        loaded = loaded.join(spark.createDataFrame([(i,) for i in ids], "source_id string"),
+                             "source_id", "left_semi")
+    return loaded.select(*FLAT_COLUMNS)
 
 
 def source_id(path_col):
