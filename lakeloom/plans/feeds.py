@@ -26,6 +26,7 @@ from lakeloom.session import enable_checkpointing
 from lakeloom.sinks.writers import overwrite_parquet, truncate_table
 from lakeloom.sources.feeds import read_csv_header, read_csv_positional
 from lakeloom.sources.files import file_manifest
+from lakeloom.sources.fs import exists
 from lakeloom.sources.tables import read_table
 
 # Marker of a statement file's grand-total row.
@@ -147,12 +148,7 @@ def merge_card_orders(spark: SparkSession, table: str, raw: DataFrame) -> DataFr
 
 
 def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    return spark.read.parquet(path)
+    return spark.read.parquet(path) if exists(spark, path) else None
 
 
 # ---- order returns ------------------------------------------------------------

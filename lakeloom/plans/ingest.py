@@ -32,6 +32,7 @@ from lakeloom.schemas import (
     FLAT_COLUMNS, FLAT_DATED_COLUMNS, FLAT_DATED_SCHEMA, LEDGER_SCHEMA)
 from lakeloom.sinks.writers import ledger_append, overwrite_partitioned
 from lakeloom.sources.files import file_manifest
+from lakeloom.sources.fs import exists
 from lakeloom.sources.logs import LOG_FILE_GLOB, read_envelopes
 
 # Names of landed log files: JSON Lines, plain or gzip.
@@ -85,10 +86,7 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     Any other failure (a corrupt ledger) propagates instead of silently
     reloading everything.
     """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(ledger_path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    if not exists(spark, ledger_path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path) \
         .select(*LEDGER_SCHEMA.fieldNames())

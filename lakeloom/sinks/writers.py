@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeloom.sources.fs import qualified
+
 
 def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows to a Parquet table."""
@@ -72,14 +74,7 @@ def write_json_lines_by_file(df: DataFrame, path: str, key: str = "source_file",
      .partitionBy(key).option("compression", "gzip").text(path))
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toString().rstrip("/") + "/"
-
-
 def paths_overlap(spark: SparkSession, a: str, b: str) -> bool:
     """True when one path is the other or lies inside it."""
-    qa, qb = _qualified(spark, a), _qualified(spark, b)
+    qa, qb = qualified(spark, a), qualified(spark, b)
     return qa.startswith(qb) or qb.startswith(qa)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.text import file_name_of
+from lakeloom.sources.fs import exists
 
 
 def under_root(path_col, root: str):
@@ -42,9 +43,7 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
 
     Only file metadata is read (the ``content`` column is never selected).
     """
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
+    if not exists(spark, root):
         return spark.createDataFrame([], "path string, length bigint, modified timestamp")
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
                .load(root).select("path", "length",

@@ -14,6 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.sources.fs import child_names, exists
+
 
 def upsert_log(path: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function appending one idempotent batch folder."""
@@ -29,14 +31,10 @@ def _snapshots(path: str) -> str:
 
 
 def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(_snapshots(path))
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    ids = [int(st.getPath().getName()[3:]) for st in fs.listStatus(p)
-           if st.getPath().getName().startswith("id=")
-           and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    """Id of the newest complete snapshot (one with its ``_SUCCESS`` marker)."""
+    base = _snapshots(path)
+    ids = [int(n[len("id="):]) for n in child_names(spark, base)
+           if n.startswith("id=") and exists(spark, f"{base}/{n}/_SUCCESS")]
     return max(ids) if ids else None
 
 
@@ -71,13 +69,7 @@ def snapshot_upserted(spark: SparkSession, path: str, keys: Sequence[str],
     folders, so read cost stops growing with the stream's age; nothing is
     deleted.  Returns the snapshot id, or None when the log is empty.
     """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    ids = [int(st.getPath().getName()[len("batch="):]) for st in fs.listStatus(p)
-           if st.getPath().getName().startswith("batch=")]
+    ids = [int(n[len("batch="):]) for n in child_names(spark, path) if n.startswith("batch=")]
     if not ids:
         return None
     last = max(ids)
@@ -105,9 +97,4 @@ def first_time_log(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int],
 
 
 def _has_batches(spark: SparkSession, base: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(base)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    return any(s.getPath().getName().startswith("batch=") for s in fs.listStatus(p))
+    return any(n.startswith("batch=") for n in child_names(spark, base))
