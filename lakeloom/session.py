@@ -33,12 +33,12 @@ def enable_checkpointing(spark: SparkSession) -> None:
 
 
 def local_session(cores: int = 8, checkpoint_dir: str | None = None,
-                  app: str = "lakeloom") -> SparkSession:
+                  app: str = "lakeloom", extra: dict[str, str] | None = None) -> SparkSession:
     """A local session configured like the library expects a cluster to be.
 
     AQE on (runtime coalescing and skew-join splitting), UTC session zone,
     Arrow for pandas exchange, UI off.  ``checkpoint_dir`` is set only when
-    given, so a cluster's own setting always wins.
+    given, so a cluster's own setting always wins; ``extra`` adds settings.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -55,6 +55,8 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None,
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
