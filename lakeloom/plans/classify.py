@@ -77,7 +77,7 @@ def error_line_classifier(envelopes: DataFrame, threshold: float = 0.5) -> Score
     """
     feats = error_features(envelopes)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)
-    lr = LogisticRegression(maxIter=50, regParam=1e-4, labelCol="label")
+    lr = LogisticRegression(maxIter=25, regParam=1e-4, labelCol="label")
     model = Pipeline(stages=[hashing, lr]).fit(feats.where(~F.col("held_out")))
     scored = model.transform(feats).select(
         "lid", "label", "held_out",

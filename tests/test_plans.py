@@ -64,3 +64,9 @@ def test_partitioned_load_and_request_extraction_do_not_shuffle(spark, tmp):
 def test_heavy_hitter_threshold_is_a_scalar_subquery(spark, sf001):
     p = plan_of(reports.run_approx_top_uris(spark, sf001))
     assert "Subquery" in p and "CartesianProduct" not in p
+
+
+def test_sessions_scan_once_and_shuffle_twice(spark, sf001):
+    p = plan_of(reports.run_account_sessions(spark, sf001))
+    assert p.count("FileScan parquet") == 1
+    assert p.count("Exchange hashpartitioning") <= 2
