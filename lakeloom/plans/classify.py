@@ -91,9 +91,10 @@ def logtype_fill(envelopes: DataFrame) -> Scored:
     """Fill missing log types with a model of the text and source fields.
 
     A multinomial naive Bayes model (one aggregation pass over the training
-    rows) is trained on rows with a log type outside the held-out set.  On the held-out rows it is compared with the
-    majority type of the training rows; the better of the two fills the
-    nulls, so the fill is never worse than the prior.  Every flat row is
+    rows) is trained on rows with a log type outside the held-out set.  On
+    the held-out rows it is compared with the majority type of the training
+    rows; the better of the two fills the nulls, so the fill is never worse
+    than the prior.  Every flat row is
     returned with ``logtype`` filled where it was null, ``logtype_source``
     (``given`` or ``predicted``) and the confidence of filled values; the
     quality holds both held-out accuracies and which one was used.

@@ -280,7 +280,8 @@ def load_account_statement(spark: SparkSession, src: str, dest: str) -> LoadResu
     overwrite_parquet(typed.select(*STATEMENT_COLUMNS), dest)
     counts = typed.agg(*amount_error_counts()).first().asDict()
     listed = file_manifest(spark, src).select("path")
-    rejected = listed.join(headers.select(F.col("source_file").alias("path")), "path", "left_anti") \
+    with_header = headers.select(F.col("source_file").alias("path"))
+    rejected = listed.join(with_header, "path", "left_anti") \
         .withColumn("reason", F.lit("header does not name every column"))
     return LoadResult(spark.read.parquet(dest).select(*STATEMENT_COLUMNS), rejected, counts)
 

@@ -105,7 +105,8 @@ def ingest_incremental(spark: SparkSession, root: str, dest: str, ledger_path: s
     listing = candidates if candidates is not None else file_manifest(spark, root)
     listing = listing.where(_is_log_file(F.col("path")))
     if candidates is not None:
-        listing = listing.where(F.startswith("path", F.lit(root if root.endswith("/") else root + "/")))
+        folder = root if root.endswith("/") else root + "/"
+        listing = listing.where(F.startswith("path", F.lit(folder)))
     pending = pending_files(listing.select("path").distinct(),
                             read_ledger(spark, ledger_path))
     # Only file paths reach the driver: the reader needs them as its input list.
