@@ -138,3 +138,34 @@ def test_snapshot_keeps_state_and_later_batches(spark, tmp):
     assert snapshot_upserted(spark, path, ["k"], ["k", "n"]) == 2
     again = sorted(tuple(r) for r in read_upserted(spark, path, ["k"], ["k", "n"]).collect())
     assert again == got
+
+
+def test_stream_parse_requests_across_restart(spark, tmp):
+    src, dest = tmp + "/src", "file:" + tmp + "/out"
+    now = time.time() - 100
+    land(src, "2024/02/f1.json.gz", [rec(T0, "1", req("7", "/a")), rec(None, "2", "short")], now)
+    jobs.stream_parse_requests(spark, "file:" + src, dest, "file:" + tmp + "/ck").awaitTermination()
+    land(src, "2024/02/f2.json.gz", [rec(T0 + 86400000, "3", None)], now + 1)
+    jobs.stream_parse_requests(spark, "file:" + src, dest, "file:" + tmp + "/ck").awaitTermination()
+    got = sorted((r.date or "", r.request_id, r.account_id, r.uri) for r in
+                 spark.read.parquet(dest).collect())
+    assert got == [("", "ERRO", "", ""), ("2024-02-01", "x", "7", "/a"),
+                   ("2024-02-02", "ERRO", "", "")]
+
+
+def test_stream_load_statement_drops_totals(spark, tmp):
+    from lakeloom.schemas import STATEMENT_COLUMNS
+    src, dest = tmp + "/src", "file:" + tmp + "/out"
+    os.makedirs(src)
+    header = ";".join(STATEMENT_COLUMNS)
+    for i, body in enumerate(["CC;1;1;7;51;T;D;H;1,50;0;1,50;1,50\nCC;;;Total Geral;;;;;1,50;0;;\n",
+                              "CC;2;2;8;52;T;D;H;n/d;2.00;-2;2\n"]):
+        path = os.path.join(src, f"extrato_{i}.csv")
+        with open(path, "w") as f:
+            f.write(header + "\n" + body)
+        os.utime(path, (time.time() - 100 + i, time.time() - 100 + i))
+        jobs.stream_load_statement(spark, "file:" + src, dest, "file:" + tmp + "/ck") \
+            .awaitTermination()
+    rows = sorted(spark.read.parquet(dest).collect(), key=lambda r: r.Cod_Transacao)
+    assert [r.Cod_Transacao for r in rows] == ["51", "52"]
+    assert float(rows[0].ValorCredito) == 1.5 and rows[1].ValorCredito is None
