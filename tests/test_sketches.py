@@ -82,3 +82,14 @@ def test_logtype_fill_fills_every_null(spark, sf001):
     out = res.rows
     assert out.where(F.col("logtype").isNull()).count() == 0
     assert out.count() == spark.read.parquet(f"{sf001}/log_records.parquet").count()
+
+
+def test_sample_with_per_type_fractions(spark, sf01):
+    env = spark.read.parquet(f"{sf01}/log_records.parquet")
+    out = reports.sample_by_logtype(env, {"k8s": 1.0, None: 1.0, "nginx": 0.5}, seed=11)
+    kept = {r.logtype: r["count"] for r in out.groupBy("logtype").count().collect()}
+    total = {r.t: r["count"] for r in
+             env.groupBy(F.col("_source._logtype").alias("t")).count().collect()}
+    assert kept["k8s"] == total["k8s"] and kept[None] == total[None]
+    assert "customapp" not in kept and "syslog" not in kept
+    assert abs(kept["nginx"] - 0.5 * total["nginx"]) <= 4 * math.sqrt(0.5 * total["nginx"]) + 1
