@@ -62,7 +62,6 @@ AMOUNT_TYPE = T.DecimalType(18, 2)
 STATEMENT_SCHEMA = T.StructType(
     [T.StructField(c, S) for c in STATEMENT_TEXT_COLUMNS]
     + [T.StructField(c, AMOUNT_TYPE) for c in AMOUNT_COLUMNS])
-STATEMENT_RAW_SCHEMA = T.StructType([T.StructField(c, S) for c in STATEMENT_COLUMNS])
 
 # Typed numeric sample; unsigned source types are widened to the next signed type.
 TYPED_SAMPLE_SCHEMA = T.StructType([

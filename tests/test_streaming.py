@@ -158,14 +158,19 @@ def test_stream_load_statement_drops_totals(spark, tmp):
     src, dest = tmp + "/src", "file:" + tmp + "/out"
     os.makedirs(src)
     header = ";".join(STATEMENT_COLUMNS)
-    for i, body in enumerate(["CC;1;1;7;51;T;D;H;1,50;0;1,50;1,50\nCC;;;Total Geral;;;;;1,50;0;;\n",
-                              "CC;2;2;8;52;T;D;H;n/d;2.00;-2;2\n"]):
+    # The third file lists its columns in reverse order and in lower case.
+    reordered = ";".join(c.lower() for c in reversed(STATEMENT_COLUMNS))
+    files = [header + "\nCC;1;1;7;51;T;D;H;1,50;0;1,50;1,50\nCC;;;Total Geral;;;;;1,50;0;;\n",
+             header + "\nCC;2;2;8;52;T;D;H;n/d;2.00;-2;2\n",
+             reordered + "\n3;0;-3;0;H;D;T;53;9;3;3;CC\n"]
+    for i, text in enumerate(files):
         path = os.path.join(src, f"extrato_{i}.csv")
         with open(path, "w") as f:
-            f.write(header + "\n" + body)
+            f.write(text)
         os.utime(path, (time.time() - 100 + i, time.time() - 100 + i))
         jobs.stream_load_statement(spark, "file:" + src, dest, "file:" + tmp + "/ck") \
             .awaitTermination()
-    rows = sorted(spark.read.parquet(dest).collect(), key=lambda r: r.Cod_Transacao)
-    assert [r.Cod_Transacao for r in rows] == ["51", "52"]
+    rows = sorted(jobs.read_stream_statement(spark, dest).collect(), key=lambda r: r.Cod_Transacao)
+    assert [r.Cod_Transacao for r in rows] == ["51", "52", "53"]
     assert float(rows[0].ValorCredito) == 1.5 and rows[1].ValorCredito is None
+    assert rows[2].Id_Conta == "9" and float(rows[2].ValorDestino) == 3.0
