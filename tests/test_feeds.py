@@ -120,3 +120,20 @@ def test_merge_statement_is_idempotent(spark, tmp):
     rows2, _ = read_csv_header(spark, "file:" + d, STATEMENT_COLUMNS)
     second = sorted(tuple(r) for r in feeds.merge_account_statement(spark, table, rows2).collect())
     assert first == second and len(first) == 1 and first[0][8] == Decimal("2.00")
+
+
+def test_map_by_header_skips_junk_and_repeated_headers(spark):
+    from pyspark.sql import functions as F
+
+    from lakeloom.sources.feeds import map_by_header
+    rows = [("f", 0, "junk", None, None), ("f", 1, "B", "a", "extra"), ("f", 2, "2", "1", "x"),
+            ("f", 3, "b", "A", "extra"), ("f", 4, "4", "3", "y"), ("g", 0, "a", "c", None)]
+    df = spark.createDataFrame(rows, "source_file string, p long, _c0 string, _c1 string, "
+                                     "_c2 string")
+    df = df.select("source_file", F.struct(F.lit(0).cast("long").alias("block"),
+                                           F.col("p").alias("row")).alias("pos"),
+                   "_c0", "_c1", "_c2")
+    out, headers = map_by_header(df, ["a", "b"])
+    assert sorted((r.source_file, r.a, r.b) for r in out.collect()) == [("f", "1", "2"),
+                                                                        ("f", "3", "4")]
+    assert [r.source_file for r in headers.collect()] == ["f"]
