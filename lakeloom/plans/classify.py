@@ -2,9 +2,9 @@
 
 Features are hashed whitespace tokens of the log text plus tagged tokens of
 the source fields (app, log type, file, host, tags), so no vocabulary pass is
-needed; training is Spark's distributed logistic regression or naive Bayes.  Models are
-trained only on rows outside the held-out set, and the held-out quality is
-returned next to the scores.
+needed; training is Spark's distributed logistic regression or naive Bayes.
+Models are trained only on rows outside the held-out set, and the held-out
+quality is returned next to the scores.
 """
 
 from __future__ import annotations

@@ -84,9 +84,10 @@ def rejected_order_files(files: DataFrame) -> DataFrame:
 def load_card_orders(spark: SparkSession, src: str, dest: str) -> LoadResult:
     """Replace the order table with every ``.csv`` order file under ``src``.
 
-    Names and headers are checked first (one listing and one scan); rejected
-    files are reported and none of their rows load; then the table is written
-    in a single overwrite.
+    File names and headers decide which files load: a file with no digit in
+    its name, or without a header naming every order column, contributes no
+    rows and is listed in ``rejected``; all other rows are written in a
+    single overwrite.
     """
     listing = file_manifest(spark, src).select("path")
     paths = sorted(r.path for r in listing.where(F.endswith("path", F.lit(ORDER_SUFFIX)))
