@@ -70,3 +70,16 @@ def test_sessions_scan_once_and_shuffle_twice(spark, sf001):
     p = plan_of(reports.run_account_sessions(spark, sf001))
     assert p.count("FileScan parquet") == 1
     assert p.count("Exchange hashpartitioning") <= 2
+
+
+def test_lines_in_range_prunes_day_partitions(spark, sf001, tmp):
+    from lakeloom.operators.flatten import flatten_envelope
+    from lakeloom.plans import ingest, requests
+    table = "file:" + tmp + "/by_date"
+    flatten_envelope(spark.read.parquet(f"{sf001}/log_records.parquet"), with_date=True) \
+        .write.partitionBy("date").parquet(table)
+    out = requests.lines_in_range(ingest.read_flat_table(spark, table), "2024-03-01", "2024-03-07")
+    p = plan_of(out)
+    assert "PartitionFilters" in p and "2024-03-01" in p
+    ts = [r.ts for r in out.collect()]
+    assert ts == sorted(ts, reverse=True) and len(ts) > 0
