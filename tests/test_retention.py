@@ -142,3 +142,27 @@ def test_account_components_against_union_find(spark, sf001):
     got = {r.account_id: (r.component, r.size)
            for r in connected_components(pairs, "account_id", "ipremote").collect()}
     assert got == want and len(got) > 10
+
+
+def test_longest_gaps_against_brute_force(spark):
+    import random
+    from lakeloom.operators.sessions import longest_gaps
+    rnd = random.Random(9)
+    rows = []
+    for acct in ["a", "b", "hot", "single"]:
+        t = rnd.randrange(0, 10_000_000)
+        for _ in range(1 if acct == "single" else (400 if acct == "hot" else 30)):
+            t += rnd.choice([0, 5, 1000, 3_599_999, 3_600_000, 7_200_001, 60_000])
+            rows.append((acct, t))
+    df = spark.createDataFrame(rows, "acct string, ts long")
+    got = {r.acct: (r.gap, r.gap_start, r.gap_end, r.rows)
+           for r in longest_gaps(df, "acct", "ts").collect()}
+    want = {}
+    for acct in {r[0] for r in rows}:
+        ts = sorted(t for a, t in rows if a == acct)
+        best = None
+        for prev, cur in zip(ts, ts[1:]):
+            if best is None or cur - prev > best[0]:
+                best = (cur - prev, prev, cur)
+        want[acct] = (*(best or (None, None, None)), len(ts))
+    assert got == want
