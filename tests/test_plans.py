@@ -83,3 +83,10 @@ def test_lines_in_range_prunes_day_partitions(spark, sf001, tmp):
     assert "PartitionFilters" in p and "2024-03-01" in p
     ts = [r.ts for r in out.collect()]
     assert ts == sorted(ts, reverse=True) and len(ts) > 0
+
+
+def test_lid_dedup_combines_before_the_shuffle(spark, sf001):
+    p = plan_of(reports.run_dedup_logs_by_lid(spark, sf001))
+    first_exchange = p.index("Exchange")
+    assert "Aggregate" in p[first_exchange:]
+    assert p.count("SortAggregate") + p.count("HashAggregate") >= 4

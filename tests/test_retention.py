@@ -166,3 +166,10 @@ def test_longest_gaps_against_brute_force(spark):
                 best = (cur - prev, prev, cur)
         want[acct] = (*(best or (None, None, None)), len(ts))
     assert got == want
+
+
+def test_purge_rejects_a_destination_containing_the_source(spark, odd, tmp):
+    src = "file:" + tmp + "/lake/flat"
+    flatten_envelope(spark.read.parquet(f"{odd}/log_records.parquet")).write.parquet(src)
+    with pytest.raises(ValueError):
+        retention.purge_month(spark, src, "file:" + tmp + "/lake", 2024, 1)
