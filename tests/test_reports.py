@@ -80,3 +80,14 @@ def test_lines_in_range_newest_first(spark, sf001):
 def test_webhook_events_one_per_ref(spark, odd):
     ev = webhook_events(spark.read.parquet(f"{odd}/log_records.parquet"))
     assert ev.count() == ev.select("event_ref").distinct().count()
+
+
+def test_account_breakdown_filter_and_other_column(spark, sf001):
+    from lakeloom.operators.flatten import flatten_envelope
+    from lakeloom.plans import requests
+    flat = flatten_envelope(spark.read.parquet(f"{sf001}/log_records.parquet"))
+    everyone = requests.account_breakdown(flat, "host")
+    one = requests.account_breakdown(flat, "host", account="7000007")
+    assert {r.account for r in one.collect()} == {"7000007"}
+    assert sorted(map(tuple, one.collect())) == sorted(
+        map(tuple, everyone.where("account = '7000007'").collect()))
