@@ -173,3 +173,15 @@ def test_purge_rejects_a_destination_containing_the_source(spark, odd, tmp):
     flatten_envelope(spark.read.parquet(f"{odd}/log_records.parquet")).write.parquet(src)
     with pytest.raises(ValueError):
         retention.purge_month(spark, src, "file:" + tmp + "/lake", 2024, 1)
+
+
+def test_typed_sample_rejects_u64_overflow(spark, sf001, tmp):
+    cols = spark.read.parquet(f"{sf001}/typed_sample.parquet").columns
+    os.makedirs(tmp + "/big")
+    with open(tmp + "/big/x.csv", "w") as f:
+        f.write(",".join(cols) + "\n" + "a,1,1,1,1,1,1,1,1,18446744073709551616,0.5,1.0,t\n")
+    with pytest.raises(Exception):
+        typed.load_typed_sample(spark, "file:" + tmp + "/big").collect()
+    with open(tmp + "/big/x.csv", "w") as f:
+        f.write(",".join(cols) + "\n" + "a,1,1,1,1,1,1,1,1,18446744073709551615,0.5,1.0,t\n")
+    assert typed.load_typed_sample(spark, "file:" + tmp + "/big").count() == 1
