@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and lineage-cutting tables.
 
     Read from ``spark.checkpoint.dir``; a cluster must set it to a shared,
-    fault-tolerant store (HDFS, S3, ...).  Jobs never fall back to a
-    machine-local folder on their own.
+    fault-tolerant store (HDFS, S3, ...).  Only a session whose tasks all run
+    in this one process gets a temporary folder of its own where it is unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -27,6 +32,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written once under the checkpoint root and read back.
+
+    Later reads cost a scan and survive lost executors, and Spark knows the
+    table's size when it chooses between broadcasting and shuffling it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def enable_checkpointing(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under ``spark.checkpoint.dir``."""
     spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
