@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import mixing, packing, tokens
+from lakeloom.llm import mixing, near_duplicates, packing, tokens
 
 #: Sources in code point order take these weights in turn.
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -47,3 +47,8 @@ def packed(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces, packed into sequences of 1024 tokens."""
     return packed(table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), length=4)
