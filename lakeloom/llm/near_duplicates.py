@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeloom.llm.words import Words, mix, windows
+from lakeloom.llm.words import Words, batches_of, mix, windows
 from lakeloom.operators.components import components
 from lakeloom.session import written
 
@@ -39,8 +39,6 @@ BANDS, ROWS = 25, 5
 HASHES = 128
 #: How far below the threshold a sketch may estimate a true link: 4 standard deviations.
 SKETCH_SLACK = 0.17
-#: Texts turned into sets at once.
-BATCH_BYTES = 4 << 20
 ODD_BITS = 0x5555555555555555
 
 _rng = np.random.default_rng(11)
@@ -54,7 +52,7 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     A text with fewer words has one shingle of all of them, one without words none.
     """
     words = Words.of(texts, lower=True)
-    hashes = words.hashes()
+    hashes, = words.hashes((words.start, words.end))
     return [np.unique(windows(hashes[a:b], min(length, b - a))) if b > a else hashes[:0]
             for a, b in zip(words.first.tolist(), words.first[1:].tolist())]
 
@@ -68,16 +66,6 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
     return mix(out)
 
 
-def batches_of(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Ids and texts of a batch in slices of about ``BATCH_BYTES``."""
-    texts = batch.column(1)
-    ends = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)
-    cuts = np.flatnonzero(np.diff((ends - ends[0]) // BATCH_BYTES)) + 1
-    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
-        if b > a:
-            yield batch.column(0).slice(a, b - a), texts.slice(a, b - a)
-
-
 def lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32())
     values = np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64)
@@ -90,7 +78,7 @@ def sketches(texts: DataFrame, length: int) -> DataFrame:
         "size long, hash long, bands array<long>, sketch array<long>")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, column in (x for batch in batches for x in batches_of(batch)):
+        for (ids,), column in (x for batch in batches for x in batches_of(batch)):
             sets = shingle_sets(column, length)
             full = [s for s in sets if len(s)]
             found = minima(full) if full else np.zeros((0, HASHES), np.uint64)
@@ -119,7 +107,7 @@ def sets_of(texts: DataFrame, length: int) -> DataFrame:
     schema = T.StructType([texts.schema["id"], T.StructField("shingles", T.ArrayType(T.LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, column in (x for batch in batches for x in batches_of(batch)):
+        for (ids,), column in (x for batch in batches for x in batches_of(batch)):
             yield pa.RecordBatch.from_arrays([ids, lists(shingle_sets(column, length))], names=schema.names)
 
     return texts.mapInArrow(run, schema)

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import mixing, near_duplicates, packing, tokens
+from lakeloom.llm import (
+    line_dedup, mixing, near_duplicates, outliers, packing, rule_ensemble, statistics, tokens)
+from lakeloom.session import written
 
 #: Sources in code point order take these weights in turn.
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -52,3 +54,35 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), length=4)
+
+
+def scored(counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` for text counts, learnt from four fifths of the labels.
+
+    The other fifth, by a checksum of the id, is held out for testing.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    known = counts.where(~held_out).join(labels.select("doc_id", "quality"), "doc_id")
+    return (counts.select("doc_id", held_out.alias("held_out"), rule_ensemble.fit(known, "quality").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score."""
+    counts = written(statistics.counted(table(spark, folder, "documents")), "counts")
+    return scored(counts, table(spark, folder, "labels"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that pass the length and repetition rules and are no outliers of their source."""
+    docs = table(spark, folder, "documents")
+    counts = statistics.counted(docs, keep=["lang", "source"])
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return (outliers.judged(counts, ~failed).withColumn("base_failed", failed)
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    "base_failed", "kept"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier line repeats."""
+    return line_dedup.without_repeated_lines(table(spark, folder, "documents"))

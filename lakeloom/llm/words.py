@@ -8,12 +8,15 @@ bytes of a whole Arrow column without a loop over texts.  Word hashes are
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 SPACES = np.array([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D], np.uint8)
+#: Bytes of text handled at once; one longer text stands alone.
+BATCH_BYTES = 4 << 20
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[SPACES] = True
 #: A random number per byte value; an odd base and its inverse modulo 2**64.
@@ -68,12 +71,33 @@ class Words:
         end = np.flatnonzero(inside[:-1] & (space[1:] | breaks))
         return cls(content, begins, start, end, np.searchsorted(start, begins))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash per word."""
+    def hashes(self, *spans: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+        """A 64-bit hash per span of bytes, for each pair of starts and ends."""
         n = len(self.content)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(BYTE_HASH[self.content] * powers(BASE, n), out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * powers(INVERSE, n + 1)[self.start])
+        back = powers(INVERSE, n + 1)
+        return [mix((sums[end] - sums[start]) * back[start]) for start, end in spans]
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Sums of a value per word over each text."""
+        return sums_between(values, self.first)
+
+
+def sums_between(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(values, out=sums[1:])
+    return sums[cuts[1:]] - sums[cuts[:-1]]
+
+
+def batches_of(batch: pa.RecordBatch) -> Iterator[tuple[list[pa.Array], pa.Array]]:
+    """A batch's columns but the last, and its last, texts, in slices of about ``BATCH_BYTES`` of text."""
+    *others, texts = batch.columns
+    ends = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)
+    cuts = (np.flatnonzero(np.diff((ends - ends[0]) // BATCH_BYTES)) + 1).tolist()
+    for a, b in zip([0, *cuts], [*cuts, len(texts)]):
+        if b > a:
+            yield [c.slice(a, b - a) for c in others], texts.slice(a, b - a)
 
 
 def windows(hashes: np.ndarray, length: int) -> np.ndarray:
