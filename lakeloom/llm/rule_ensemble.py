@@ -73,7 +73,7 @@ def fit(labelled: DataFrame, label: str) -> Column:
         return F.lit(counts[1.0] / sum(counts.values()))
     known = [F.get("values", F.lit(i)) for i in range(len(values))]
     held = F.array(*[condition(r, known).cast("double") for r in found])
-    model = LogisticRegression(elasticNetParam=1.0, regParam=LASSO, standardization=False).fit(
+    model = LogisticRegression(elasticNetParam=1.0, regParam=LASSO, standardization=False, maxIter=40, tol=1e-4).fit(
         rows.select("label", array_to_vector(held).alias("features")))
     rows.unpersist()
     total = F.lit(model.intercept)
