@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm import (
-    line_dedup, mixing, near_duplicates, outliers, packing, rule_ensemble, statistics, tokens)
+    fingerprints, line_dedup, mixing, near_duplicates, outliers, packing, rule_ensemble, statistics, tokens)
 from lakeloom.session import written
 
 #: Sources in code point order take these weights in turn.
@@ -86,3 +86,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier line repeats."""
     return line_dedup.without_repeated_lines(table(spark, folder, "documents"))
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and its edited version, with their likeness."""
+    return fingerprints.compared(table(spark, folder, "documents"))
