@@ -31,8 +31,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def top_bits(value: Column) -> Column:
+    return F.shiftright(value, 56)
+
+
 def bin_of(value: Column) -> Column:
-    return F.shiftright(value, 56).cast("int") + BINS // 2
+    return top_bits(value).cast("int") + BINS // 2
 
 
 def shingle_hashes(text: Column) -> Column:
@@ -46,7 +50,7 @@ def shingle_hashes(text: Column) -> Column:
 def bins(hashes: Column) -> Column:
     """The least hash of each bin, null where there is none."""
     def least(ordered: Column) -> Column:
-        return F.filter(ordered, lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get(ordered, i - 1))))
+        return F.filter(ordered, lambda x, i: ~top_bits(x).eqNullSafe(top_bits(F.get(ordered, i - 1))))
 
     def place(found: Column) -> Column:
         def gap(upto: Column, since: Column) -> Column:
@@ -60,12 +64,16 @@ def bins(hashes: Column) -> Column:
 
 
 def filled(slots: Column) -> Column:
-    """Bins without a hash take that of the first place to try that has one."""
+    """Bins without a hash take that of the first place to try that has one.
+
+    Values are hashed again with their bin, as one that fills many bins would
+    else agree with a stranger in all of them or in none.
+    """
     def value(x: Column, j: Column) -> Column:
         tries = [F.get(slots, F.get(F.array(*map(F.lit, places)), j)) for places in PLACES]
         nearest = F.array_min(F.transform(F.filter(slots, F.isnotnull), lambda y: F.struct(
             F.xxhash64(bin_of(y), j).alias("order"), y.alias("value"))))["value"]
-        return F.coalesce(x, *tries, nearest)
+        return F.xxhash64(F.coalesce(x, *tries, nearest), j)
 
     return F.transform(slots, value)
 
