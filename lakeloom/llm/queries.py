@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm import (
-    fingerprints, line_dedup, mixing, near_duplicates, outliers, packing, rule_ensemble, statistics, tokens)
+    fingerprints, line_dedup, mixing, near_duplicates, outliers, packing, pseudo_likelihood,
+    rule_ensemble, statistics, tokens)
 from lakeloom.session import written
 
 #: Sources in code point order take these weights in turn.
@@ -91,3 +92,8 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and its edited version, with their likeness."""
     return fingerprints.compared(table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the words of every document follow from their neighbours."""
+    return pseudo_likelihood.scored(table(spark, folder, "documents"))
