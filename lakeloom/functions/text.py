@@ -31,6 +31,12 @@ def decoded_file_path() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
+def decoded_name(path) -> Column:
+    """Last path segment, URL-decoded; as it stands if it isn't URL-encoded."""
+    name = file_name_of(path)
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
 def file_name_of(path) -> Column:
     """Last path segment."""
     return F.regexp_extract(_col(path), r"([^/]*)$", 1)

@@ -13,14 +13,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeloom.functions.amounts import amount_is_bad, amount_is_empty, parse_amount
-from lakeloom.functions.text import blank_to_null, file_name_of
+from lakeloom.functions.text import blank_to_null, decoded_name
 from lakeloom.functions.webhooks_match import statement_event_ref
 from lakeloom.operators.filters import drop_total_rows
 from lakeloom.operators.webhooks import webhook_events
 from lakeloom.schemas import (
-    AMOUNT_COLUMNS, ORDER_COLUMNS, ORDER_FILE_COLUMNS, ORDER_SCHEMA, RETURN_COLUMNS,
+    AMOUNT_COLUMNS, AMOUNT_TYPE, ORDER_COLUMNS, ORDER_FILE_COLUMNS, ORDER_SCHEMA, RETURN_COLUMNS,
     STATEMENT_COLUMNS, STATEMENT_TEXT_COLUMNS)
 from lakeloom.session import enable_checkpointing
 from lakeloom.sinks.writers import overwrite_parquet, truncate_table
@@ -31,10 +32,16 @@ from lakeloom.sources.tables import read_table
 
 # Marker of a statement file's grand-total row.
 TOTAL_MARKER = "Total Geral"
+STATEMENT_SCHEMA = T.StructType([
+    T.StructField(c, AMOUNT_TYPE if c in AMOUNT_COLUMNS else T.StringType()) for c in STATEMENT_COLUMNS])
 # Name suffix of order data files.
 ORDER_SUFFIX = ".csv"
 
 
+#: Files a load could not take.
+REJECTED = "path string, reason string"
+
+
 @dataclass
 class LoadResult:
     """A load's written table and what it rejected or could not parse."""
@@ -57,8 +64,7 @@ def _with_pos(df: DataFrame) -> DataFrame:
 
 def order_file_date(source_file: Column) -> Column:
     """Last run of digits in the URL-decoded file name; null when it has none."""
-    name = F.url_decode(F.replace(file_name_of(source_file), F.lit("+"), F.lit("%2B")))
-    return F.nullif(F.regexp_extract(name, r"(\d+)\D*$", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(decoded_name(source_file), r"(\d+)\D*$", 1), F.lit(""))
 
 
 def dated_orders(raw: DataFrame) -> DataFrame:
@@ -86,23 +92,35 @@ def load_card_orders(spark: SparkSession, src: str, dest: str) -> LoadResult:
 
     File names and headers decide which files load: a file with no digit in
     its name, or without a header naming every order column, contributes no
-    rows and is listed in ``rejected``; all other rows are written in a
-    single overwrite.
+    rows and is listed in ``rejected``, which is written to ``<dest>_rejected``
+    before the table is touched.  All other rows are written in a single
+    overwrite.  Without any file to load, the table stays as it is.
     """
     listing = file_manifest(spark, src).select("path")
     paths = sorted(r.path for r in listing.where(F.endswith("path", F.lit(ORDER_SUFFIX)))
                    .collect())
     if not paths:
-        return LoadResult(truncate_table(spark, dest, ORDER_SCHEMA),
-                          spark.createDataFrame([], "path string, reason string"))
+        return LoadResult(_existing(spark, dest, ORDER_SCHEMA), spark.createDataFrame([], REJECTED))
     rows, headers = read_csv_header(spark, paths, ORDER_FILE_COLUMNS, sep=";")
     files = listing.join(headers.select(F.col("source_file").alias("path"),
                                         F.lit(True).alias("has_header")), "path", "left") \
         .select("path", F.coalesce("has_header", F.lit(False)).alias("has_header"))
-    rejected = rejected_order_files(files)
-    table = dated_orders(rows).select(*ORDER_COLUMNS)
-    overwrite_parquet(table, dest)
-    return LoadResult(spark.read.schema(ORDER_SCHEMA).parquet(dest), rejected)
+    rejected = _report(spark, rejected_order_files(files), dest)
+    if rejected.count() < len(paths):
+        overwrite_parquet(dated_orders(rows).select(*ORDER_COLUMNS), dest)
+    return LoadResult(_existing(spark, dest, ORDER_SCHEMA), rejected)
+
+
+def _existing(spark: SparkSession, dest: str, schema: T.StructType) -> DataFrame:
+    """The table at ``dest`` as it is; empty if there is none yet."""
+    return spark.read.schema(schema).parquet(dest) if exists(spark, dest) else spark.createDataFrame([], schema)
+
+
+def _report(spark: SparkSession, rejected: DataFrame, dest: str) -> DataFrame:
+    """Writes the rejected files of a load beside its table."""
+    path = dest.rstrip("/") + "_rejected"
+    overwrite_parquet(rejected, path)
+    return spark.read.schema(REJECTED).parquet(path)
 
 
 def reset_card_orders(spark: SparkSession, dest: str) -> DataFrame:
@@ -162,7 +180,10 @@ def returns_of(raw: DataFrame) -> DataFrame:
 
 def load_order_returns(spark: SparkSession, src: str, dest: str) -> DataFrame:
     """Replace the returns table from every headerless CSV file under ``src``
-    (a folder holding a single file included)."""
+    (a folder holding a single file included).  Without any file, the table
+    stays as it is."""
+    if not file_manifest(spark, src).limit(1).count():
+        return _existing(spark, dest, T.StructType([T.StructField(c, T.StringType()) for c in RETURN_COLUMNS]))
     raw = read_csv_positional(spark, src, len(RETURN_COLUMNS), sep=",")
     overwrite_parquet(returns_of(raw), dest)
     return spark.read.parquet(dest).select(*RETURN_COLUMNS)
@@ -189,7 +210,7 @@ def orphan_returns(orders_raw: DataFrame, returns_raw: DataFrame) -> DataFrame:
     """Distinct return rows whose trimmed order id is null, empty, or matches no
     trimmed ``orderId`` of any order row."""
     keys = orders_raw.select(F.trim(F.col("orderId")).alias("return_key")) \
-        .where(F.col("return_key").isNotNull()).distinct()
+        .where("return_key != ''").distinct()
     rets = distinct_returns(returns_raw)
     unmatched = rets.join(keys, "return_key", "left_anti")
     return unmatched.select("source_file", *[f"_c{i}" for i in range(len(RETURN_COLUMNS))])
@@ -230,8 +251,8 @@ def cnpj_checked(orders_raw: DataFrame) -> DataFrame:
     (``bad_cnpj``, ``bad_cep``) when either is malformed; null when valid."""
     cnpj = F.translate(F.col("cnpj"), "./-", "")
     cep = F.translate(F.col("cep"), "-", "")
-    ok_cnpj = F.coalesce(F.regexp_like(cnpj, F.lit(r"^\d{14}$")), F.lit(False))
-    ok_cep = F.coalesce(F.regexp_like(cep, F.lit(r"^\d{8}$")), F.lit(False))
+    ok_cnpj = F.coalesce(F.regexp_like(cnpj, F.lit(r"^\d{14}\z")), F.lit(False))
+    ok_cep = F.coalesce(F.regexp_like(cep, F.lit(r"^\d{8}\z")), F.lit(False))
     reason = F.when(~ok_cnpj, F.lit("bad_cnpj")).when(~ok_cep, F.lit("bad_cep"))
     return orders_raw.select("source_file", "orderId", cnpj.alias("cnpj_digits"),
                              cep.alias("cep_digits"), reason.alias("reason"))
@@ -274,17 +295,23 @@ def load_account_statement(spark: SparkSession, src: str, dest: str) -> LoadResu
 
     Total rows are dropped and the four amounts typed; values that do not
     parse become null and are counted per amount column (one aggregate over
-    the same rows, returned in ``metrics``).
+    the same rows, returned in ``metrics``).  Files without a matching header
+    are written to ``<dest>_rejected`` first; if no file has one, the table
+    stays as it is.
     """
-    rows, headers = read_csv_header(spark, src, STATEMENT_COLUMNS, sep=";")
-    typed = statement_rows(rows)
-    overwrite_parquet(typed.select(*STATEMENT_COLUMNS), dest)
-    counts = typed.agg(*amount_error_counts()).first().asDict()
     listed = file_manifest(spark, src).select("path")
+    paths = sorted(r.path for r in listed.collect())
+    if not paths:
+        return LoadResult(_existing(spark, dest, STATEMENT_SCHEMA), spark.createDataFrame([], REJECTED), {})
+    rows, headers = read_csv_header(spark, paths, STATEMENT_COLUMNS, sep=";")
     with_header = headers.select(F.col("source_file").alias("path"))
-    rejected = listed.join(with_header, "path", "left_anti") \
-        .withColumn("reason", F.lit("header does not name every column"))
-    return LoadResult(spark.read.parquet(dest).select(*STATEMENT_COLUMNS), rejected, counts)
+    rejected = _report(spark, listed.join(with_header, "path", "left_anti")
+                       .withColumn("reason", F.lit("header does not name every column")), dest)
+    typed = statement_rows(rows)
+    if rejected.count() < len(paths):
+        overwrite_parquet(typed.select(*STATEMENT_COLUMNS), dest)
+    counts = typed.agg(*amount_error_counts()).first().asDict()
+    return LoadResult(_existing(spark, dest, STATEMENT_SCHEMA), rejected, counts)
 
 
 def statement_amount_errors(raw: DataFrame) -> DataFrame:

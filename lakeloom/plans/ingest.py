@@ -32,13 +32,11 @@ from lakeloom.schemas import (
     FLAT_COLUMNS, FLAT_DATED_COLUMNS, FLAT_DATED_SCHEMA, LEDGER_SCHEMA)
 from lakeloom.sinks.writers import ledger_append, overwrite_partitioned
 from lakeloom.sources.files import file_manifest
-from lakeloom.sources.fs import exists
+from lakeloom.sources.fs import exists, literal
 from lakeloom.sources.logs import LOG_FILE_GLOB, read_envelopes
 
 # Names of landed log files: JSON Lines, plain or gzip.
 LOG_SUFFIXES = (".json", ".json.gz")
-# Largest number of file ids filtered with a literal list; more use a join.
-MAX_LITERAL_IDS = 10_000
 
 
 def _join(root: str, *parts: str) -> str:
@@ -60,11 +58,14 @@ def ingest_partitioned(spark: SparkSession, root: str, dest: str,
     destination.  A row lands in the partition of its own value (a late
     record goes to the day of its ``ts``, not of its file).  The write needs
     no shuffle unless ``rebalance`` is asked for; ``compact_partitions``
-    evens out file sizes afterwards.  Returns the written table with
-    ``date`` after ``datetime``.
+    evens out file sizes afterwards.  Without any log file under ``root`` the
+    table stays as it is.  Returns the table with ``date`` after ``datetime``.
     """
     if by not in FLAT_DATED_COLUMNS:
         raise ValueError(f"unknown partition column {by!r}")
+    if not file_manifest(spark, root).where(_is_log_file(F.col("path"))).limit(1).count():
+        return read_flat_table(spark, dest) if exists(spark, dest) else \
+            spark.createDataFrame([], FLAT_DATED_SCHEMA).select(*FLAT_DATED_COLUMNS)
     envelopes = read_envelopes(spark, root, recursive=True, glob=LOG_FILE_GLOB)
     flat = flatten_envelope(envelopes, with_date=True)
     overwrite_partitioned(flat, dest, by, rebalance=rebalance)
@@ -113,7 +114,7 @@ def ingest_incremental(spark: SparkSession, root: str, dest: str, ledger_path: s
     paths = sorted(r.path for r in pending.collect())
     if not paths:
         return spark.createDataFrame([], FLAT_DATED_SCHEMA).select(*FLAT_COLUMNS)
-    envelopes = read_envelopes(spark, paths)
+    envelopes = read_envelopes(spark, [literal(p) for p in paths])
     rows = flatten_envelope(envelopes, with_date=True, keep=("source_file",)) \
         .withColumn("source_id", source_id(F.col("source_file"))) \
         .drop("source_file")
@@ -124,14 +125,9 @@ def ingest_incremental(spark: SparkSession, root: str, dest: str, ledger_path: s
     files = spark.createDataFrame([(p,) for p in paths], "path string")
     ledger_append(files, app_name, ledger_path, ms, iso)
     ids = [source_id_of(p) for p in paths]
-    loaded = read_loaded(spark, dest)
-    if len(ids) <= MAX_LITERAL_IDS:
-        loaded = loaded.where(F.col("source_id").isin(ids))
-    else:
-        # A semi join on the partition column; dynamic partition pruning
-        # still reads only this run's folders.
-        loaded = loaded.join(spark.createDataFrame([(i,) for i in ids], "source_id string"),
-                             "source_id", "left_semi")
+    # A semi join on the partition column: pruning reads only this run's folders.
+    loaded = read_loaded(spark, dest).join(
+        spark.createDataFrame([(i,) for i in ids], "source_id string"), "source_id", "left_semi")
     return loaded.select(*FLAT_COLUMNS)
 
 

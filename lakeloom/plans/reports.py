@@ -73,10 +73,13 @@ def sample_by_logtype(envelopes: DataFrame, fraction: float | dict, seed: int =
     ``fraction`` is one rate for every type, or a dict from type to rate with
     an optional ``None`` entry for rows without a type (missing types keep
     nothing).  Each row is kept independently, so every stratum is sampled at
-    its rate without counting it first.  The same seed over the same input
-    files keeps the same rows.
+    its rate without counting it first.  A row's draw depends on the
+    seed and its place in its Parquet file alone, so the same files give the
+    same rows however a job splits them, and repeated rows are drawn apart.
     """
-    flat = flat_view(envelopes)
+    row = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    flat = flatten_envelope(envelopes.withColumn("__draw", F.pmod(row, F.lit(1 << 53)) / F.lit(float(1 << 53))),
+                            with_date=True, keep=("__draw",))
     if isinstance(fraction, dict):
         rate = F.lit(0.0)
         for k, v in fraction.items():
@@ -84,7 +87,7 @@ def sample_by_logtype(envelopes: DataFrame, fraction: float | dict, seed: int =
             rate = F.when(cond, F.lit(float(v))).otherwise(rate)
     else:
         rate = F.lit(float(fraction))
-    return flat.where(F.rand(seed) < rate)
+    return flat.where(F.col("__draw") < rate).drop("__draw")
 
 
 # ---- counts -------------------------------------------------------------------

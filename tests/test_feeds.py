@@ -9,7 +9,9 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakeloom.functions.amounts import amount_is_bad
 from lakeloom.plans import feeds
 from lakeloom.schemas import ORDER_COLUMNS, STATEMENT_COLUMNS
 from lakeloom.sources.feeds import read_csv_header
@@ -137,3 +139,39 @@ def test_map_by_header_skips_junk_and_repeated_headers(spark):
     assert sorted((r.source_file, r.a, r.b) for r in out.collect()) == [("f", "1", "2"),
                                                                         ("f", "3", "4")]
     assert [r.source_file for r in headers.collect()] == ["f"]
+
+
+def test_wide_files_line_breaks_and_odd_names(spark, tmp):
+    d = os.path.join(tmp, "orders")
+    wide = ";".join([f"x{i}" for i in range(70)] + HEADER.split(";"))
+    put(d, "wide [1] 20240105.csv", wide + "\n" + ";" * 70 + '7;1;N;1;1;1;1;1;"Rua A\nfundos";B;1;C;SP;D\n')
+    put(d, "100%_20240106.csv", HEADER + "\n8;1;N;1;1;1;1;1;R;B;1;C;SP;D\n")
+    rows = {r.orderId: r for r in feeds.load_card_orders(spark, "file:" + d, "file:" + tmp + "/t").table.collect()}
+    assert set(rows) == {"7", "8"}
+    assert rows["7"].endereco == "Rua A\nfundos" and rows["8"].date == "20240106"
+
+
+def test_empty_sources_leave_tables_alone(spark, orders, tmp):
+    from lakeloom.plans.ingest import ingest_partitioned
+    empty, dest = "file:" + tmp + "/none", "file:" + tmp + "/t"
+    before = feeds.load_card_orders(spark, orders, dest).table.count()
+    assert feeds.load_card_orders(spark, empty, dest).table.count() == before > 0
+    put(tmp + "/bad", "orders_20240105.csv", "a;b\n1;2\n")
+    assert feeds.load_card_orders(spark, "file:" + tmp + "/bad", dest).table.count() == before
+    assert [r.reason for r in spark.read.parquet(dest + "_rejected").collect()] == ["header does not name every column"]
+    for load in (feeds.load_order_returns, lambda *a: feeds.load_account_statement(*a).table, ingest_partitioned):
+        assert load(spark, empty, "file:" + tmp + "/new").count() == 0
+        assert not os.path.exists(tmp + "/new")
+
+
+def test_blank_keys_and_amounts_and_trailing_breaks(spark):
+    orders_raw = spark.createDataFrame([(" ",), ("1",)], "orderId string")
+    returns = spark.createDataFrame([("f", c) for c in ("", "1", "2", None)], "source_file string, _c1 string")
+    for i in (0, 2, 3, 4, 5, 6):
+        returns = returns.withColumn(f"_c{i}", F.lit("x"))
+    assert sorted(str(r._c1) for r in feeds.orphan_returns(orders_raw, returns).collect()) == ["", "2", "None"]
+    amounts = spark.createDataFrame([(" ",), ("",), (None,), ("1",)], "a string")
+    assert [r[0] for r in amounts.select(amount_is_bad("a")).collect()] == [True, False, False, False]
+    rows = spark.createDataFrame([("f", "1", "11222333000181\n", "01000000"), ("f", "2", "11222333000181", "01000000")],
+                                 "source_file string, orderId string, cnpj string, cep string")
+    assert [r.reason for r in feeds.cnpj_checked(rows).orderBy("orderId").collect()] == ["bad_cnpj", None]

@@ -163,8 +163,7 @@ def test_file_manifest_lists_the_store(spark, tmp):
     assert file_manifest(spark, "file:" + tmp + "/missing").count() == 0
 
 
-def test_read_back_by_join_when_many_files(spark, landing, tmp, monkeypatch):
-    monkeypatch.setattr(ingest, "MAX_LITERAL_IDS", 1)
+def test_load_returns_only_its_own_rows(spark, landing, tmp):
     out = ingest.ingest_incremental(spark, landing, "file:" + tmp + "/flat",
                                     "file:" + tmp + "/ledger", "b", CLOCK)
     assert out.count() == 7

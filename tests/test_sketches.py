@@ -60,7 +60,11 @@ def test_amount_quantiles_rank_error(spark, sf01):
 def test_stratified_sample_bounds_and_repeatable(spark, sf01):
     env = spark.read.parquet(f"{sf01}/log_records.parquet")
     a = reports.sample_by_logtype(env, 0.2, seed=3)
-    b = reports.sample_by_logtype(env, 0.2, seed=3)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    b = reports.sample_by_logtype(spark.read.parquet(f"{sf01}/log_records.parquet"), 0.2, seed=3).cache()
+    b.count()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
     kept = {r.logtype: r["count"] for r in a.groupBy("logtype").count().collect()}
     for r in env.groupBy(F.col("_source._logtype").alias("t")).count().collect():

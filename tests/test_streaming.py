@@ -42,13 +42,20 @@ def test_stream_ingest_restart_and_archive(spark, tmp):
     # A third run with nothing new adds nothing.
     jobs.stream_ingest_logs(spark, "file:" + src, dest, ck, archive_dir=arch).awaitTermination()
     assert sorted(r.line for r in spark.read.parquet(dest).collect()) == ["a", "a", "b"]
-    archived = []
-    for d, _, names in os.walk(tmp + "/arch"):
-        archived += names
-    assert "logs.2024-02-01.json.gz" in archived
+    jobs.settle_archive(spark, "file:" + src, arch)
+    assert os.path.exists(tmp + "/arch/2024/02/logs.2024-02-01.json.gz")
     assert not os.path.exists(src + "/2024/02/logs.2024-02-01.json.gz")
 
 
+def test_stream_takes_files_with_an_old_modification_time(spark, tmp):
+    src, dest, ck = tmp + "/src", "file:" + tmp + "/out", "file:" + tmp + "/ck"
+    land(src, "new.json.gz", [rec(T0, "1", "a")], time.time())
+    jobs.stream_ingest_logs(spark, "file:" + src, dest, ck).awaitTermination()
+    land(src, "late.json.gz", [rec(T0, "2", "b")], time.time() - 30 * 86400)
+    jobs.stream_ingest_logs(spark, "file:" + src, dest, ck).awaitTermination()
+    assert sorted(r.line for r in spark.read.parquet(dest).collect()) == ["a", "b"]
+
+
 def test_windowed_counts_and_last_seen_survive_restart(spark, tmp):
     src = tmp + "/src"
     now = time.time() - 100
