@@ -11,10 +11,10 @@
    the share that agrees by chance.  The rest are compared on their full sets.
 4. Connected components of the links found join most groups whole.  Where
    members of one band value still lie apart, each that is apart from the
-   smallest one's component is held against all others there.  Two exact bounds
-   spare most of these: a shingle that no other of these documents has can't be
-   shared, and sizes must be close.  So no link between two candidates is lost,
-   however large the group.
+   smallest one's component is held against all others there.  Bounds spare most
+   of these: a shingle that no other of these documents has can't be shared,
+   sizes must be close, and a finer sketch must allow it.  So no group is too
+   large for its links to be found.
 
 Only sketches, ids and the sets of candidates are shuffled.
 """
@@ -35,15 +35,14 @@ from lakeloom.session import written
 
 #: A pair at a similarity of 0.8 shares no band with a probability of 0.00005.
 BANDS, ROWS = 25, 5
-#: Hash functions; the sketch keeps two bits of each minimum, 32 to an integer.
-HASHES = 128
-#: How far below the threshold a sketch may estimate a true link: 4 standard deviations.
-SKETCH_SLACK = 0.17
+#: Hash functions of the sketch of every document, and of the finer one made for
+#: those compared within a group.  Two bits of each minimum are kept, 32 to an integer.
+HASHES, FINE_HASHES = 128, 1024
 ODD_BITS = 0x5555555555555555
 
 _rng = np.random.default_rng(11)
-FACTORS = _rng.integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
-TERMS = _rng.integers(0, 1 << 63, HASHES, np.uint64)
+FACTORS = _rng.integers(0, 1 << 63, FINE_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
+TERMS = _rng.integers(0, 1 << 63, FINE_HASHES, np.uint64)
 
 
 def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
@@ -57,15 +56,22 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
             for a, b in zip(words.first.tolist(), words.first[1:].tolist())]
 
 
-def minima(sets: list[np.ndarray]) -> np.ndarray:
+def minima(sets: list[np.ndarray], hashes: int = HASHES) -> np.ndarray:
     """The least value of every hash function over every set; sets must not be empty."""
-    values, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
-    out = np.empty((len(sets), HASHES), np.uint64)
-    for k in range(HASHES):
-        out[:, k] = np.minimum.reduceat(values * FACTORS[k] + TERMS[k], starts)
+    out = np.empty((len(sets), hashes), np.uint64)
+    if sets:
+        values, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
+        for k in range(hashes):
+            out[:, k] = np.minimum.reduceat(values * FACTORS[k] + TERMS[k], starts)
     return mix(out)
 
 
+def packed(found: np.ndarray) -> np.ndarray:
+    """The two low bits of all minima, 32 to an integer."""
+    low = (found & np.uint64(3)).reshape(len(found), found.shape[1] // 32, 32)
+    return np.bitwise_or.reduce(low << np.arange(0, 64, 2, dtype=np.uint64), axis=2)
+
+
 def lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32())
     values = np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64)
@@ -81,16 +87,14 @@ def sketches(texts: DataFrame, length: int) -> DataFrame:
         for (ids,), column in (x for batch in batches for x in batches_of(batch)):
             sets = shingle_sets(column, length)
             full = [s for s in sets if len(s)]
-            found = minima(full) if full else np.zeros((0, HASHES), np.uint64)
+            found = minima(full)
             bands = np.stack([mix(windows_of_band(found, k)) for k in range(BANDS)], 1)
-            low = (found & np.uint64(3)).reshape(len(full), -1, 32) << np.arange(0, 64, 2, dtype=np.uint64)
-            packed = np.bitwise_or.reduce(low, axis=2)
             row = pa.array(np.where([len(s) > 0 for s in sets], np.cumsum([len(s) > 0 for s in sets]) - 1, -1))
             row = pa.compute.if_else(pa.compute.less(row, 0), None, row)
             hashes = pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in full], np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array([len(s) for s in sets], pa.int64()), hashes.take(row),
-                 lists(list(bands)).take(row), lists(list(packed)).take(row)], names=schema.names)
+                 lists(list(bands)).take(row), lists(list(packed(found))).take(row)], names=schema.names)
 
     return texts.mapInArrow(run, schema)
 
@@ -113,13 +117,26 @@ def sets_of(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
-def estimated(a: Column, b: Column) -> Column:
+def fine_sketches(sets: DataFrame) -> DataFrame:
+    """``id, sketch`` of ``FINE_HASHES`` functions for sets that aren't empty."""
+    schema = T.StructType([sets.schema["id"], T.StructField("sketch", T.ArrayType(T.LongType()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [x.values.to_numpy().view(np.uint64) for x in batch.column("shingles")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), lists(list(packed(minima(own, FINE_HASHES))))], names=schema.names)
+
+    return sets.select("id", "shingles").mapInArrow(run, schema)
+
+
+def estimated(a: Column, b: Column, hashes: int) -> Column:
     """Similarity from two sketches, corrected for the quarter of two-bit values that agree by chance."""
     differ = F.lit(0)
-    for k in range(HASHES // 32):
+    for k in range(hashes // 32):
         x = F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
         differ += F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(ODD_BITS)))
-    return 1 - differ / F.lit(HASHES * 0.75)
+    return 1 - differ / F.lit(hashes * 0.75)
 
 
 def facts(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -129,11 +146,15 @@ def facts(pairs: DataFrame, table: DataFrame) -> DataFrame:
             .join(table.select(F.col("id").alias("b"), value.alias("of_b")), "b"))
 
 
-def likely(a: str, b: str, percent: int) -> Column:
-    """Whether sketches and sizes of two structs allow a link."""
+def likely(a: str, b: str, percent: int, hashes: int) -> Column:
+    """Whether sizes and sketches of two structs allow a link.
+
+    An estimate may lie 4 standard deviations below the threshold.
+    """
     small, large = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
     return ((100 * small >= percent * large)
-            & (estimated(F.col(f"{a}.sketch"), F.col(f"{b}.sketch")) >= percent / 100 - SKETCH_SLACK))
+            & (estimated(F.col(f"{a}.sketch"), F.col(f"{b}.sketch"), hashes)
+               >= percent / 100 - 4 * 0.476 / hashes ** 0.5))
 
 
 def links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,7 +192,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
     sets = written(sets_of(texts.join(candidates, "id", "left_semi"), length)
                    .groupBy("id").agg(F.max("shingles").alias("shingles")), "candidate-sets")
     pairs = together.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
-    pairs = written(facts(pairs, sketch_of).where(likely("of_a", "of_b", percent)).select("a", "b"), "pairs")
+    pairs = written(facts(pairs, sketch_of).where(likely("of_a", "of_b", percent, HASHES)).select("a", "b"), "pairs")
     label = written(components(links(pairs, sets, percent), "a", "b"), "first-components")
 
     # Where a band value still holds several components, those apart from its head's against all.
@@ -186,16 +207,20 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
     unshared = (mixed.select("id").distinct().join(sets, "id").select("id", F.explode("shingles").alias("shingle"))
                 .groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
                 .where("n = 1").groupBy("id").agg(F.count(F.lit(1)).alias("unshared")))
-    open_ = (mixed.join(sketch_of, "id").join(unshared, "id", "left")
+    open_ = (mixed.join(sketch_of.select("id", "size"), "id").join(unshared, "id", "left")
              .withColumn("common", F.col("size") - F.coalesce("unshared", F.lit(0)))
              .where(100 * F.col("common") >= percent * F.col("size")))
-    open_ = written(open_.select("band", "id", "component", "apart", "size", "common", "sketch"), "open")
+    open_ = written(open_.join(classes.groupBy("id").agg(F.max("bands").alias("bands")), "id"), "open")
+    fine = written(fine_sketches(sets.join(open_.select("id").distinct(), "id", "left_semi")), "fine-sketches")
+    open_ = open_.join(fine, "id")
     common = F.least("a.common", "b.common")  # no more shingles than these can be in both
     more = (open_.where("apart").alias("a")
             .join(open_.alias("b"), (F.col("a.band") == F.col("b.band"))
                   & (F.col("a.component") != F.col("b.component"))
                   & (100 * common >= percent * (F.col("a.size") + F.col("b.size") - common))
-                  & likely("a", "b", percent))
+                  & likely("a", "b", percent, FINE_HASHES)
+                  # once for each pair, at the first band value that both have
+                  & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.band")))
             .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
     more = links(written(more, "more-pairs"), sets, percent)
     label = components(label.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), "a", "b")
