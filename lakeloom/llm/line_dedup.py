@@ -1,7 +1,6 @@
 """Removes lines that an earlier line repeats, exactly or but for one character.
 
-Lines are compared without outer white space and in lower case; only
-those of at least ``LEAST_CHARS`` characters are, as short ones say too little
+Lines are compared without outer white space; only those of at least ``LEAST_CHARS`` characters are, as short ones say too little
 to be copies.  The earliest line, by document id and line number, stays.
 
 Two lines are one edit apart if they are equal once a character is left out of
@@ -26,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeloom.llm.words import BASE, INVERSE, mix, powers
 from lakeloom.session import written
@@ -37,11 +37,13 @@ PARTS = 12
 BLOCK = 2000
 #: What a line can be to another: of equal length, the longer or the shorter one.
 EQUAL, LONGER, SHORTER = 0, 1, 2
+#: Role and half left out of each first variant.
+FIRST = [(role, half) for role in (EQUAL, LONGER, SHORTER) for half in (0, 1)]
 OPEN = "line long, role int, begin int, end int, key long"
 
 
 def comparable(line: Column) -> Column:
-    return F.lower(F.btrim(line, F.lit(" \t\r\v\f")))
+    return F.btrim(line, F.lit(" \t\r\v\f"))
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -80,19 +82,43 @@ def split_gaps(begin: np.ndarray, end: np.ndarray, parts: int) -> tuple[np.ndarr
     return of, begin[of] + part * width // count[of], begin[of] + (part + 1) * width // count[of]
 
 
+def halved(size: np.ndarray | Column, role: int, half: int):
+    """The gap of a first variant of a line with ``size`` characters."""
+    longest = size + int(role == SHORTER)
+    middle = (longest - longest % 2) / 2
+    return (middle * half, middle + (longest - middle) * half)
+
+
 def first_variants(lines: DataFrame) -> DataFrame:
-    """Keys of ``line, content`` with either half left out, in each role."""
+    """``lines`` with ``size`` and a key for each of ``FIRST`` instead of their content."""
+    schema = T.StructType([*(f for f in lines.schema if f.name != "content"), T.StructField("size", T.IntegerType()),
+                           T.StructField("keys", T.ArrayType(T.LongType()))])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK):
                 block = batch.slice(start, BLOCK)
                 texts = block.column("content").to_pylist()
-                row, role = (x.ravel() for x in np.indices((len(texts), 3)))
-                longest = np.array([*map(len, texts)])[row] + (role == SHORTER)
-                of, begin, end = split_gaps(np.zeros_like(longest), longest, 2)
-                yield keyed(block.column("line"), texts, row[of], role[of], begin, end)
+                size, row = np.array([*map(len, texts)]), np.arange(len(texts))
+                gaps = [(np.full_like(row, role), *(x.astype(int) for x in halved(size, role, half)))
+                        for role, half in FIRST]
+                role, begin, end = (np.concatenate(x) for x in zip(*gaps))
+                keys = variant_keys(texts, np.tile(row, len(FIRST)), role, begin, end).reshape(len(FIRST), -1)
+                keys = pa.FixedSizeListArray.from_arrays(pa.array(keys.T.ravel().view(np.int64)), len(FIRST))
+                yield pa.RecordBatch.from_arrays(
+                    [*(block.column(c) for c in schema.names[:-2]), pa.array(size.astype(np.int32)),
+                     keys.cast(pa.list_(pa.int64()))], names=schema.names)
+
+    return lines.mapInArrow(run, schema)
+
 
-    return lines.select("line", "content").mapInArrow(run, OPEN)
+def spread(lines: DataFrame) -> DataFrame:
+    """One row per first variant of each line."""
+    gaps = [halved(F.col("size"), role, half) for role, half in FIRST]
+    return lines.select("line", F.explode(F.array(*[F.struct(
+        F.lit(role).alias("role"), begin.cast("int").alias("begin"), end.cast("int").alias("end"),
+        F.get("keys", F.lit(i)).alias("key")) for i, ((role, _), (begin, end)) in enumerate(zip(FIRST, gaps))]))
+        .alias("variant")).select("line", "variant.*")
 
 
 def keyed(line: pa.Array, texts: list[str], row: np.ndarray, role: np.ndarray, begin: np.ndarray,
@@ -122,12 +148,13 @@ def shared(variants: DataFrame) -> DataFrame:
     return variants.join(met.select("key"), "key", "left_semi").distinct()
 
 
-def earlier_neighbours(lines: DataFrame, first: DataFrame) -> DataFrame:
+def earlier_neighbours(lines: DataFrame, hashed: DataFrame, first: DataFrame) -> DataFrame:
     """``line`` of every different line that an earlier one is within one edit of.
 
-    ``lines`` has ``line`` and ``content``, ``first`` has ``line`` and ``first``, where it is first.
+    ``lines`` has ``line`` and ``content``, ``hashed`` their first variants, and
+    ``first`` has ``line`` and ``first``, where it is first.
     """
-    variants = written(shared(first_variants(lines)), "variants")
+    variants = written(shared(spread(hashed)), "variants")
     known = written(lines.select("line", "content").join(variants.select("line").distinct(), "line", "left_semi")
                     .dropDuplicates(["line"]).join(first.select("line", "first"), "line"), "like-lines")
     done = variants.where("end - begin = 1")
@@ -160,11 +187,12 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     lines = lines_of(docs, doc_id, text)
     place = F.struct("doc_id", "number")
-    first = written(lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "lines")
-    near = written(earlier_neighbours(lines, first), "near-lines").withColumn("near", F.lit(True))
+    hashed = written(first_variants(lines), "hashed-lines")
+    first = written(hashed.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "lines")
+    near = written(earlier_neighbours(lines, hashed, first), "near-lines").withColumn("near", F.lit(True))
     gone = written(first.join(near, "line", "left").where("near or n > 1")
                    .select(F.col("line").alias("of"), "first", F.coalesce("near", F.lit(False)).alias("near")), "gone")
-    removed = written(lines.select("doc_id", "number", "line").join(gone, F.col("line") == F.col("of"))
+    removed = written(hashed.select("doc_id", "number", "line").join(gone, F.col("line") == F.col("of"))
                       .where(F.col("near") | (F.col("first") != place))
                       .groupBy(F.col("doc_id").alias("__id"))
                       .agg(F.collect_set(F.xxhash64("number", "line")).alias("__gone")), "removed-lines")

@@ -16,8 +16,7 @@ def within_one_edit(a: str, b: str) -> bool:
 
 
 def form(line: str) -> str:
-    line = line.strip(" \t\r\v\f")
-    return "".join(c.lower() for c in line)
+    return line.strip(" \t\r\v\f")
 
 
 def plain(docs):
@@ -50,7 +49,7 @@ def test_equals_comparing_all_lines(spark):
     for i in range(150):
         lines = [edited(rng, rng.choice(pool) or "-") for _ in range(rng.randrange(6))]
         docs.append((i, rng.choice(["\n", "\n", " \r\n"]).join(lines)))
-    docs += [(500, None), (501, ""), (502, ("Word " * 20_000) + "\n" + ("word " * 20_000))]
+    docs += [(500, None), (501, ""), (502, ("word " * 19_999 + "ward ") + "\n" + ("word " * 20_000))]
     table = spark.createDataFrame([(*d, 7) for d in docs], "doc_id long, text string, lines_left int").repartition(5)
     got = {r.doc_id: r for r in without_repeated_lines(table).collect()}
     want = plain(docs)
