@@ -28,11 +28,11 @@ from pyspark.sql import types as T
 from lakeloom.llm.words import Words, batches_of
 
 #: Words told apart, classes, and values that stand for a word.
-WORDS, CLASSES, WIDTH = 20_000, 256, 16
+WORDS, CLASSES, WIDTH = 20_000, 64, 16
 NEIGHBOURS = (-2, -1, 1, 2)
-ROUNDS, EVERY = 3, 15
+ROUNDS, EVERY = 2, 10
 #: Words learnt from in one step, words scored at once, and the learning rate.
-STEP, BLOCK, RATE = 512, 16_384, 0.3
+STEP, BLOCK, RATE = 256, 16_384, 0.1
 #: The class beyond a text's ends.
 OUTSIDE = CLASSES
 
@@ -88,6 +88,7 @@ class Network:
             weights = np.random.default_rng(1).normal(0, 0.1, sizes[-1])
             weights[sizes[2]:] = 0
         self.weights = weights.astype(np.float32)
+        self.steps = np.full(len(weights), 1e-8, np.float32)
         self.near, self.out, self.bias = (self.weights[a:b].reshape(s) for a, b, s in zip(sizes, sizes[1:], shapes))
 
     def log_probabilities(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,22 +99,22 @@ class Network:
         return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
     def learn(self, around: np.ndarray, target: np.ndarray) -> None:
-        """One step down the gradient of the targets' log-probability."""
+        """One step down the gradient of the targets' log-probability, smaller where steps were large (Adagrad)."""
         hidden, logs = self.log_probabilities(around)
         error = np.exp(logs)
         error[np.arange(len(target)), target] -= 1
         error /= len(target)
         back = (error @ self.out.T) * (1 - hidden ** 2)
-        self.out -= RATE * hidden.T @ error
-        self.bias -= RATE * error.sum(0)
-        for k in range(len(NEIGHBOURS)):
-            np.subtract.at(self.near[k], around[:, k], RATE * back)
+        near = [(around[:, k] == np.arange(CLASSES + 1)[:, None]).astype(np.float32) @ back for k in range(len(NEIGHBOURS))]
+        gradient = np.concatenate([np.stack(near).ravel(), (hidden.T @ error).ravel(), error.sum(0)])
+        self.steps += gradient ** 2
+        self.weights -= RATE * gradient / np.sqrt(self.steps)
 
 
-def neighbours(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For every word, the classes around it; ``OUTSIDE`` beyond its text."""
-    at = np.arange(len(classes))
-    begin, end = np.repeat(first[:-1], np.diff(first)), np.repeat(first[1:], np.diff(first))
+def neighbours(classes: np.ndarray, first: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For the words ``at`` some places, the classes around them; ``OUTSIDE`` beyond their text."""
+    text = np.searchsorted(first, at, "right")
+    begin, end = first[text - 1], first[text]
     padded = np.append(classes, OUTSIDE)
     return np.stack([padded[np.where((at + k >= begin) & (at + k < end), at + k, len(classes))]
                      for k in NEIGHBOURS], 1)
@@ -130,7 +131,7 @@ def trained(texts: DataFrame, words: Vocabulary, start: Network, turn: int) -> N
             classes = words.classes[words.find(hashes)]
             place = np.arange(len(classes)) - np.repeat(first[:-1], np.diff(first))
             chosen = np.random.default_rng(turn).permutation(np.flatnonzero(place % EVERY == turn))
-            around = neighbours(classes, first)[chosen]
+            around = neighbours(classes, first, chosen)
             for at in range(0, len(chosen), STEP):
                 own.learn(around[at:at + STEP], classes[chosen[at:at + STEP]])
             seen += len(chosen)
@@ -164,10 +165,9 @@ def scored(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
             hashes, first = hashed_words(column)
             place = words.find(hashes)
             classes, logs = words.classes[place], np.log(words.share[place])
-            around = neighbours(classes, first)
             for at in range(0, len(classes), BLOCK):
-                part = slice(at, at + BLOCK)
-                found = network.log_probabilities(around[part])[1]
+                part = np.arange(at, min(at + BLOCK, len(classes)))
+                found = network.log_probabilities(neighbours(classes, first, part))[1]
                 logs[part] += found[np.arange(len(found)), classes[part]]
             sums = np.append(0, np.cumsum(logs))
             yield pa.RecordBatch.from_arrays(
