@@ -35,10 +35,15 @@ def alike(line: Column) -> Column:
     return F.lower(F.regexp_replace(line, r"\s+", " "))
 
 
-def key(kind: int, lines: Column, less: int = 0) -> Column:
+def whole_key(lines: Column, less: int = 0) -> Column:
     """A hash of lines and their levels less ``less``; null for none."""
     whole = F.array_join(F.transform(lines, lambda x: F.concat_ws(" ", x["level"] - less, alike(x["line"]))), "\n")
-    return F.when(F.size(lines) > 0, F.xxhash64(F.lit(kind), whole))
+    return F.when(F.size(lines) > 0, F.xxhash64(F.lit(0), whole))
+
+
+def words_key(lines: Column) -> Column:
+    """A hash of the lines' words, however they were wrapped; null for none."""
+    return F.when(F.size(lines) > 0, F.xxhash64(F.lit(1), alike(F.array_join(F.transform(lines, lambda x: x["line"]), " "))))
 
 
 def line_key(line: Column) -> Column:
@@ -60,9 +65,9 @@ def conversations(messages: DataFrame, message_id: str = "message_id", text: str
     latest = F.filter("lines", lambda x: x["level"] == 1)
     longest = F.array_max(F.transform(latest, lambda x: F.struct(F.length(x["line"]), x["line"].alias("line"))))["line"]
     said = (rows.select("id", F.explode(F.array_distinct(F.concat(
-        F.array(key(0, F.col("lines")), key(1, own)), F.transform(own, lambda x: line_key(x["line"]))))).alias("key"))
+        F.array(whole_key(F.col("lines")), words_key(own)), F.transform(own, lambda x: line_key(x["line"]))))).alias("key"))
         .where("key is not null").groupBy("key").agg(F.min("id").alias("origin")))
-    asked = (rows.select("id", F.posexplode(F.array(key(0, quoted, 1), key(1, latest, 1), line_key(longest)))
+    asked = (rows.select("id", F.posexplode(F.array(whole_key(quoted, 1), words_key(latest), line_key(longest)))
                          .alias("order", "key")).where("key is not null"))
     replies = written(asked.join(said, "key").where("origin < id").groupBy("id")
                       .agg(F.min(F.struct("order", "origin"))["origin"].alias("reply_to")), "replies")
