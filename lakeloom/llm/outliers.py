@@ -25,7 +25,7 @@ from lakeloom.session import written
 
 #: The least standard deviations that word length, symbols, doubled words and
 #: repeated passages are given, where a source hardly varies.
-LEAST_SPREAD = [0.04, 0.08, 0.08, 0.15]
+LEAST_SPREAD = [0.04, 0.05, 0.08, 0.15]
 SIZE = len(LEAST_SPREAD)
 #: Documents below which a source joins the other small ones of its language, and a language those of others.
 LEAST_GROUP = 50
