@@ -33,6 +33,8 @@ from lakeloom.session import written
 LEAST_CHARS = 30
 #: Parts that a gap is split into once the first halves have been compared.
 PARTS = 12
+#: Bits of the filter that rows pass before they are shuffled: at most 4 MB of 64-bit numbers to broadcast.
+SIEVE_BITS = 1 << 25
 #: Rows in which lines are hashed at once.
 BLOCK = 2000
 #: What a line can be to another: of equal length, the longer or the shorter one.
@@ -141,11 +143,26 @@ def narrower(open_: DataFrame) -> DataFrame:
     return open_.select("line", "content", "role", "begin", "end").mapInArrow(run, OPEN)
 
 
+def sieved(rows: DataFrame, column: str, among: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose hash in ``column`` isn't in ``among``, which has the same column.
+
+    Each hash in ``among`` sets one bit of a filter of ``SIEVE_BITS``.  All that
+    are in it pass, so an exact join has to follow; it shuffles only these rows.
+    """
+    slot = F.pmod(F.col(column), F.lit(SIEVE_BITS))
+    word, bit = F.shiftright(slot, 6), slot.bitwiseAND(F.lit(63)).cast("int")
+    sieve = (among.select(word.alias("__word"), bit.alias("__bit")).groupBy("__word")
+             .agg(F.bit_or(F.expr("shiftleft(1L, __bit)")).alias("__bits")))
+    return (rows.join(F.broadcast(sieve), word == F.col("__word")).where(F.getbit("__bits", bit) == 1)
+            .select(*rows.columns))
+
+
 def shared(variants: DataFrame) -> DataFrame:
     """Variants whose key another line has as well, in the role that goes with theirs."""
     who = F.when(F.col("role") == EQUAL, F.col("line")).otherwise(F.col("role"))
-    met = variants.groupBy("key").agg(F.min(who).alias("a"), F.max(who).alias("b")).where("a != b")
-    return variants.join(met.select("key"), "key", "left_semi").distinct()
+    met = written(variants.groupBy("key").agg(F.min(who).alias("a"), F.max(who).alias("b")).where("a != b")
+                  .select("key"), "met-keys")
+    return sieved(variants, "key", met).join(met, "key", "left_semi").distinct()
 
 
 def earlier_neighbours(lines: DataFrame, hashed: DataFrame, first: DataFrame) -> DataFrame:
@@ -155,8 +172,10 @@ def earlier_neighbours(lines: DataFrame, hashed: DataFrame, first: DataFrame) ->
     ``first`` has ``line`` and ``first``, where it is first.
     """
     variants = written(shared(spread(hashed)), "variants")
-    known = written(lines.select("line", "content").join(variants.select("line").distinct(), "line", "left_semi")
-                    .dropDuplicates(["line"]).join(first.select("line", "first"), "line"), "like-lines")
+    like = written(variants.select("line").distinct(), "like")
+    known = written(sieved(lines.select("line", "content"), "line", like).join(like, "line", "left_semi")
+                    .dropDuplicates(["line"]).join(sieved(first.select("line", "first"), "line", like), "line"),
+                    "like-lines")
     done = variants.where("end - begin = 1")
     while variants.where("end - begin > 1").limit(1).count():
         wide = variants.where("end - begin > 1").drop("key").join(known.select("line", "content"), "line")
@@ -191,8 +210,8 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     first = written(hashed.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "lines")
     near = written(earlier_neighbours(lines, hashed, first), "near-lines").withColumn("near", F.lit(True))
     gone = written(first.join(near, "line", "left").where("near or n > 1")
-                   .select(F.col("line").alias("of"), "first", F.coalesce("near", F.lit(False)).alias("near")), "gone")
-    removed = written(hashed.select("doc_id", "number", "line").join(gone, F.col("line") == F.col("of"))
+                   .select("line", "first", F.coalesce("near", F.lit(False)).alias("near")), "gone")
+    removed = written(sieved(hashed.select("doc_id", "number", "line"), "line", gone).join(gone, "line")
                       .where(F.col("near") | (F.col("first") != place))
                       .groupBy(F.col("doc_id").alias("__id"))
                       .agg(F.collect_set(F.xxhash64("number", "line")).alias("__gone")), "removed-lines")
