@@ -5,13 +5,13 @@ from lakeloom.functions.amounts import amount_is_bad, amount_is_empty, parse_amo
 from lakeloom.functions.requests import (
     ERRO, account_from_text, extract_account_id, extract_clock, extract_line_token,
     extract_request_id, extract_uri, request_fields, webhook_fields)
-from lakeloom.functions.text import blank_to_null, digits_only
+from lakeloom.functions.text import blank_to_null
 from lakeloom.functions.time import (
     epoch_date, epoch_datetime, epoch_day, epoch_hour, load_stamp)
 
 __all__ = [
     "ERRO", "account_from_text", "amount_is_bad", "amount_is_empty", "blank_to_null",
-    "digits_only", "epoch_date", "epoch_datetime", "epoch_day", "epoch_hour",
+    "epoch_date", "epoch_datetime", "epoch_day", "epoch_hour",
     "extract_account_id", "extract_clock", "extract_line_token", "extract_request_id",
     "extract_uri", "load_stamp", "parse_amount", "request_fields",
     "webhook_fields",

@@ -16,10 +16,6 @@ def blank_to_null(c) -> Column:
     return F.when(c != "", c)
 
 
-def digits_only(c, strip: str) -> Column:
-    """Remove every character of ``strip`` (for example ``./-`` from a tax number)."""
-    return F.translate(_col(c), strip, "")
-
 
 def decoded_file_path() -> Column:
     """The path of the file a row was read from, as the store lists it.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +25,6 @@ def validate_day(day: str | _dt.date) -> str:
     return _dt.date.fromisoformat(str(day)).isoformat()
 
 
-def filter_day(df: DataFrame, day: str | _dt.date, column: str = "date") -> DataFrame:
-    """Rows of one day on a stored ``yyyy-MM-dd`` column (prunes partitions)."""
-    return df.where(F.col(column) == F.lit(validate_day(day)))
-
 
 def filter_date_range(df: DataFrame, start, end, column: str = "date") -> DataFrame:
     """Rows whose stored day lies in ``[start, end]``; works as a partition filter."""
@@ -58,19 +53,6 @@ def filter_open_range(df: DataFrame, column: str, lo: float, hi: float) -> DataF
     return df.where((c > F.lit(float(lo))) & (c < F.lit(float(hi))))
 
 
-def select_contract(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pick and order columns by name, ignoring case; a missing one is an error."""
-    lower = {c.lower(): c for c in df.columns}
-    missing = [c for c in columns if c.lower() not in lower]
-    if missing:
-        raise ValueError(f"missing columns {missing}; have {df.columns}")
-    return df.select(*[F.col(lower[c.lower()]).alias(c) for c in columns])
-
-
-def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Name the first ``len(names)`` columns by position."""
-    cols = df.columns[: len(names)]
-    return df.select(*[F.col(c).alias(n) for c, n in zip(cols, names)])
 
 
 def cast_column(df: DataFrame, name: str, dtype: str) -> DataFrame:

@@ -37,8 +37,3 @@ def flatten_envelope(envelopes: DataFrame, with_date: bool = False,
     """One flat row per envelope; ``keep`` carries extra input columns along
     (for example ``source_file``) after the flat ones."""
     return envelopes.select(*flat_columns(with_date), *keep)
-
-
-def add_null_column(df: DataFrame, name: str, dtype: str = "string") -> DataFrame:
-    """Append a column that is always null."""
-    return df.withColumn(name, F.lit(None).cast(dtype))

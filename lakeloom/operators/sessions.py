@@ -3,12 +3,9 @@
 Rows are first cut into pieces inside (key, hour) buckets, which spreads a
 hot key over as many tasks as it has active hours.  A bucket of one hour
 holds at most two pieces when the gap is 30 minutes or more, so the pieces of
-a key are bounded by the time it spans, not by its row count; the pieces are
-then chained into sessions with a window per key over piece-level rows.
-
-The whole computation is one pipeline over one scan: every step after the
-first shuffle either keeps the (key, bucket) partitioning or works on
-piece-level aggregates.
+a key are bounded by the time it spans, not by its row count.  Only one summary
+row per piece enters the window that chains a key's pieces into sessions; the
+values seen in a session are counted apart from it, in partial aggregates.
 """
 
 from __future__ import annotations
@@ -19,42 +16,50 @@ from pyspark.sql import functions as F
 BUCKET_MS = 3_600_000
 
 
-def sessions(rows: DataFrame, key: str, ts: str, gap_ms: int, value: str | None = None,
-             bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """Sessions per ``key``: a new session starts when the gap to the previous
-    row exceeds ``gap_ms`` (a gap of exactly ``gap_ms`` stays in session).
-
-    Returns ``key, session_start, session_end, rows`` and, when ``value`` is
-    given, ``values``: the number of distinct non-null, non-empty values.
-    Rows with a null ``ts`` must be removed by the caller.
-    """
-    if bucket_ms < gap_ms:
-        raise ValueError("bucket must be at least the gap")
+def piece_values(rows: DataFrame, key: str, ts: str, gap_ms: int, value: str | None = None,
+                 bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """``k, bucket, piece, v, t0, t1, n``: each value of each piece, with its first
+    and last time and row count.  A piece is a run of one key's rows in one
+    bucket without a gap over ``gap_ms``; rows without a key or time are in none."""
     val = F.col(value) if value else F.lit(None).cast("string")
     b = rows.select(F.col(key).alias("k"), F.col(ts).alias("t"), val.alias("v"),
                     F.floor(F.col(ts) / F.lit(bucket_ms)).alias("bucket"))
+    b = b.where(F.col("k").isNotNull() & F.col("bucket").isNotNull())
     w = Window.partitionBy("k", "bucket").orderBy("t")
     prev = F.lag("t").over(w)
     starts = (prev.isNull() | ((F.col("t") - prev) > F.lit(gap_ms))).cast("int")
     b = b.withColumn("piece", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    # One row per (piece, value): the only rows that move past this point.
-    pv = b.groupBy("k", "bucket", "piece", "v").agg(
+    return b.groupBy("k", "bucket", "piece", "v").agg(
         F.min("t").alias("t0"), F.max("t").alias("t1"), F.count(F.lit(1)).alias("n"))
-    wp = Window.partitionBy("k", "bucket", "piece")
-    pv = pv.select("k", "v", "n", F.min("t0").over(wp).alias("start"),
-                   F.max("t1").over(wp).alias("end"))
-    # Pieces of one key never overlap in time, so every row of an earlier
-    # piece has a smaller start; range frames on start see whole pieces.
-    wk = Window.partitionBy("k").orderBy("start")
-    prev_end = F.max("end").over(wk.rangeBetween(Window.unboundedPreceding, -1))
+
+
+def piece_summaries(values: DataFrame) -> DataFrame:
+    """``k, bucket, piece, start, end``: one row per piece of ``piece_values``."""
+    return values.groupBy("k", "bucket", "piece").agg(F.min("t0").alias("start"), F.max("t1").alias("end"))
+
+
+def sessions(rows: DataFrame, key: str, ts: str, gap_ms: int, value: str | None = None,
+             bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Sessions per ``key``: a new session starts when the gap to the previous
+    row exceeds ``gap_ms`` (a gap of exactly ``gap_ms`` stays in session).
+
+    Returns ``key, session_start, session_end, rows`` and ``values``: the number
+    of distinct non-null, non-empty values of ``value`` (0 when none is given).
+    Rows with a null ``key`` or ``ts`` belong to no session.
+    """
+    if bucket_ms < gap_ms:
+        raise ValueError("bucket must be at least the gap")
+    values = piece_values(rows, key, ts, gap_ms, value, bucket_ms)
+    # Pieces of one key never overlap in time.
+    w = Window.partitionBy("k").orderBy("start")
+    prev_end = F.lag("end").over(w)
     opens = prev_end.isNull() | ((F.col("start") - prev_end) > F.lit(gap_ms))
-    pv = pv.withColumn("opens", opens)
-    session_start = F.max(F.when(F.col("opens"), F.col("start"))) \
-        .over(wk.rangeBetween(Window.unboundedPreceding, 0))
-    pv = pv.withColumn("session_start", session_start)
+    chained = (piece_summaries(values).withColumn("opened", F.when(opens, F.col("start")))
+               .withColumn("session_start", F.max("opened").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+               .select("k", "bucket", "piece", "session_start"))
     distinct_values = F.count_distinct(F.when(F.col("v") != "", F.col("v")))
-    return pv.groupBy("k", "session_start").agg(
-        F.max("end").alias("session_end"), F.sum("n").cast("bigint").alias("rows"),
+    return values.join(chained, ["k", "bucket", "piece"]).groupBy("k", "session_start").agg(
+        F.max("t1").alias("session_end"), F.sum("n").cast("bigint").alias("rows"),
         distinct_values.cast("bigint").alias("values")) \
         .withColumnRenamed("k", key)
 

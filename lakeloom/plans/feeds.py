@@ -329,22 +329,18 @@ def statement_amount_errors(raw: DataFrame) -> DataFrame:
 def statement_total_check(raw: DataFrame) -> DataFrame:
     """Each file's grand-total row (the last, if several) against the sums of
     its detail rows."""
-    raw = _with_pos(raw)
-    totals = (raw.where(F.col("Id_Conta") == F.lit(TOTAL_MARKER))
-              .groupBy("source_file")
-              .agg(F.max(F.struct("pos", "ValorCredito", "ValorDebito")).alias("t"))
-              .select("source_file",
-                      parse_amount(F.col("t.ValorCredito")).alias("total_credit"),
-                      parse_amount(F.col("t.ValorDebito")).alias("total_debit")))
-    dec = "decimal(18,2)"
-    sums = (statement_rows(raw).groupBy("source_file").agg(
-        F.coalesce(F.sum("ValorCredito"), F.lit(0)).cast(dec).alias("sum_credit"),
-        F.coalesce(F.sum("ValorDebito"), F.lit(0)).cast(dec).alias("sum_debit")))
-    files = raw.select("source_file").distinct()
-    j = files.join(totals, "source_file", "left").join(sums, "source_file", "left") \
-        .select("source_file", "total_credit",
-                F.coalesce("sum_credit", F.lit(0).cast(dec)).alias("sum_credit"),
-                "total_debit", F.coalesce("sum_debit", F.lit(0).cast(dec)).alias("sum_debit"))
+    account, dec = F.col("Id_Conta"), "decimal(18,2)"
+
+    def detail_sum(column: str) -> Column:
+        detail = F.when((account != "") & (account != TOTAL_MARKER), parse_amount(F.col(column)))
+        return F.coalesce(F.sum(detail), F.lit(0)).cast(dec)
+
+    total_row = F.when(account == TOTAL_MARKER, F.struct("pos", "ValorCredito", "ValorDebito"))
+    j = (_with_pos(raw).groupBy("source_file")
+         .agg(F.max(total_row).alias("t"), detail_sum("ValorCredito").alias("sum_credit"),
+              detail_sum("ValorDebito").alias("sum_debit"))
+         .select("source_file", parse_amount(F.col("t.ValorCredito")).alias("total_credit"), "sum_credit",
+                 parse_amount(F.col("t.ValorDebito")).alias("total_debit"), "sum_debit"))
     matches = F.coalesce((F.col("total_credit") == F.col("sum_credit"))
                          & (F.col("total_debit") == F.col("sum_debit")), F.lit(False))
     return j.withColumn("matches", matches)

@@ -59,12 +59,10 @@ def dedup_by_lid(envelopes: DataFrame) -> DataFrame:
     a null ``lid`` are deduplicated on the whole row."""
     flat = flatten_envelope(envelopes, with_date=True, keep=("source_file",))
     cols = [c for c in flat.columns if c != "source_file"]
-    keyed = flat.where(F.col("lid").isNotNull()).groupBy("lid").agg(
-        F.min(F.struct("source_file", *[c for c in cols if c != "lid"])).alias("m"))
-    keyed = keyed.select(*[F.col("lid") if c == "lid" else F.col(f"m.{c}").alias(c)
-                           for c in cols])
-    unkeyed = flat.where(F.col("lid").isNull()).select(*cols).distinct()
-    return keyed.unionByName(unkeyed)
+    rest = [c for c in cols if c != "lid"]
+    unkeyed = F.when(F.col("lid").isNull(), F.struct(*rest))
+    kept = flat.groupBy("lid", unkeyed.alias("unkeyed")).agg(F.min(F.struct("source_file", *rest)).alias("m"))
+    return kept.select(*[F.col("lid") if c == "lid" else F.col(f"m.{c}").alias(c) for c in cols])
 
 
 def sample_by_logtype(envelopes: DataFrame, fraction: float | dict, seed: int = 7) -> DataFrame:

@@ -3,10 +3,10 @@
 from lakeloom.sources.feeds import read_csv_header, read_csv_positional, read_csv_typed
 from lakeloom.sources.files import file_manifest, filter_data_files, normalise_listing
 from lakeloom.sources.logs import read_envelopes
-from lakeloom.sources.tables import read_parquet, read_parquet_contract, read_table, sql_over
+from lakeloom.sources.tables import read_parquet, read_table, sql_over
 
 __all__ = [
     "file_manifest", "filter_data_files", "normalise_listing", "read_csv_header",
     "read_csv_positional", "read_csv_typed", "read_envelopes", "read_parquet",
-    "read_parquet_contract", "read_table", "sql_over",
+    "read_table", "sql_over",
 ]

@@ -16,14 +16,6 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_parquet_contract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A Parquet table under a fixed schema.
-
-    Partition values come back with the declared types (a ``date`` partition
-    stays text) and an empty partitioned table still has its columns.
-    """
-    return spark.read.schema(schema).parquet(path)
-
 
 def sql_over(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
     """Run SQL over DataFrames named in the text as ``{name}``.

@@ -75,3 +75,11 @@ def test_order_file_date(spark):
     df = spark.createDataFrame([(n,) for n in names], "p string")
     got = [r[0] for r in df.select(order_file_date(F.col("p"))).collect()]
     assert got == ["20240105", "20231229", None, "20240119", "20240101"]
+
+
+def test_cast_column_keeps_place_and_nulls_what_does_not_fit(spark):
+    from lakeloom.operators.filters import cast_column
+    df = spark.createDataFrame([("7", "a"), ("x", "b"), (None, "c")], "n string, other string")
+    out = cast_column(df, "n", "int")
+    assert out.dtypes == [("n", "int"), ("other", "string")]
+    assert [r.n for r in out.orderBy("other").collect()] == [7, None, None]

@@ -66,10 +66,12 @@ def test_heavy_hitter_threshold_is_a_scalar_subquery(spark, sf001):
     assert "Subquery" in p and "CartesianProduct" not in p
 
 
-def test_sessions_scan_once_and_shuffle_twice(spark, sf001):
-    p = plan_of(reports.run_account_sessions(spark, sf001))
-    assert p.count("FileScan parquet") == 1
-    assert p.count("Exchange hashpartitioning") <= 2
+def test_sessions_move_requests_once(spark, sf001):
+    out = reports.run_account_sessions(spark, sf001)
+    out.collect()
+    final = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final
 
 
 def test_lines_in_range_prunes_day_partitions(spark, sf001, tmp):
@@ -87,6 +89,6 @@ def test_lines_in_range_prunes_day_partitions(spark, sf001, tmp):
 
 def test_lid_dedup_combines_before_the_shuffle(spark, sf001):
     p = plan_of(reports.run_dedup_logs_by_lid(spark, sf001))
-    first_exchange = p.index("Exchange")
-    assert "Aggregate" in p[first_exchange:]
-    assert p.count("SortAggregate") + p.count("HashAggregate") >= 4
+    assert p.count("FileScan parquet") == 1 and p.count("Exchange") == 1
+    above, below = p.split("Exchange")
+    assert "Aggregate" in above and "partial_min" in below

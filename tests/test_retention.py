@@ -93,6 +93,21 @@ def test_sql_over_binds_frames_without_views(spark, sf001):
     assert "t" not in [v.name for v in spark.catalog.listTables()]
 
 
+def test_one_busy_account_sends_few_rows_to_its_window(spark):
+    from lakeloom.operators.sessions import piece_summaries, piece_values, sessions
+    minute = 60_000
+    # 6000 requests in three hours, nearly all to different URIs, with one break of 40 minutes
+    times = [t + (40 * minute if t > 90 * minute else 0) for t in range(0, 180 * minute, 1800)]
+    rows = [("busy", t, f"/item/{i // 2 * 2 if i < 10 else i}") for i, t in enumerate(times)]
+    df = spark.createDataFrame([*rows, (None, 5, "/x"), ("busy", None, "/x")], "acct string, ts long, uri string")
+    got = sorted(tuple(r) for r in sessions(df, "acct", "ts", 30 * minute, value="uri").collect())
+    first = [r for r in rows if r[1] <= 90 * minute]
+    assert got == [("busy", 0, 90 * minute, len(first), len(first) - 5),
+                   ("busy", 130 * minute + 1800, times[-1], len(rows) - len(first), len(rows) - len(first))]
+    summaries = piece_summaries(piece_values(df, "acct", "ts", 30 * minute, "uri"))
+    assert summaries.count() <= 5
+
+
 def test_sessions_against_brute_force(spark):
     import random
     from lakeloom.operators.sessions import sessions
