@@ -24,8 +24,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without repeated lines; those that only repeated others go."""
-    return (line_dedup.without_repeated_lines(docs).where("lines_removed = 0 or lines_left > 0")
+    """Documents without repeated lines; those whose lines, short ones too, all repeat earlier ones go."""
+    own = line_dedup.with_new_short_lines(docs).withColumn("own", F.lit(True))
+    return (line_dedup.without_repeated_lines(docs).join(own, "doc_id", "left")
+            .where("lines_removed = 0 or lines_left > 0 or own")
             .withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
             .select(*docs.columns))
 

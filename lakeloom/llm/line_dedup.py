@@ -55,6 +55,17 @@ def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             .where(F.length("content") >= LEAST_CHARS).withColumn("line", F.xxhash64("content")))
 
 
+def with_new_short_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id`` of every document with a line too short to be compared that no earlier document has.
+
+    Blank lines don't count.
+    """
+    line = comparable(F.col("line"))
+    return (docs.select(F.col(doc_id), F.explode(F.split(F.col(text), "\n")).alias("line"))
+            .where(F.length(line).between(1, LEAST_CHARS - 1)).groupBy(F.xxhash64(line))
+            .agg(F.min(doc_id).alias(doc_id)).select(doc_id).distinct())
+
+
 def variant_keys(lines: list[str], row: np.ndarray, role: np.ndarray, begin: np.ndarray,
                  end: np.ndarray) -> np.ndarray:
     """A hash of line ``row`` without characters ``begin`` to ``end``, for each role.
@@ -198,11 +209,11 @@ def earlier_neighbours(lines: DataFrame, hashed: DataFrame, first: DataFrame) ->
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated lines gone from ``text``, and ``lines_removed`` and ``lines_left``.
 
-    ``lines_left`` counts the lines long enough to be compared that stay: a
-    document that lost lines and has none left was a copy.  Texts that lose
-    nothing stay as they are, null ones too.  Rows that repeat an id and its
-    text are one document and keep the same lines.  Existing columns of the two
-    names are replaced; an empty table gives an empty result.
+    ``lines_left`` counts the lines long enough to be compared that stay; short
+    ones may be left where it is 0.  Texts that lose nothing stay as they are,
+    null ones too.  Rows that repeat an id and its text are one document and
+    keep the same lines.  Existing columns of the two names are replaced; an
+    empty table gives an empty result.
     """
     lines = lines_of(docs, doc_id, text)
     place = F.struct("doc_id", "number")
