@@ -67,3 +67,20 @@ def test_words_in_order_score_higher(spark):
     mean = lambda at: sum(got[at + i].per_word for i in range(20)) / 20
     assert mean(1000) > mean(2000) + 0.05
     assert scored(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_words_of_another_subject_score_lower(spark):
+    rng = random.Random(5)
+    subjects = [[f"{s}{i}" for i in range(300)] for s in "ab"]
+    rows = [(i, " ".join(rng.choices(subjects[i % 2], k=150))) for i in range(1000)]
+    rows += [(1000 + i, " ".join(rng.choices(subjects[0] + subjects[1], k=150))) for i in range(20)]
+    got = {r.doc_id: r.per_word for r in scored(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(got[i] for i in range(20)) / 20 > sum(got[1000 + i] for i in range(20)) / 20 + 0.2
+
+
+def test_rare_words_keep_their_counts(spark):
+    frequent = " ".join(f"f{i}" for i in range(40_000))
+    rows = [(i, frequent) for i in range(5)]
+    rows += [(10 + i, " ".join(f"r{k}" for k in range(200))) for i in range(4)] + [(20, " ".join(f"s{k}" for k in range(200)))]
+    got = {r.doc_id: r.per_word for r in scored(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[10] > got[20] + 0.7
