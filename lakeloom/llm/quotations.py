@@ -1,17 +1,17 @@
 """Rebuilds conversations from messages that quote each other.
 
 Lines that begin with ``>`` quote; more of them quote what was quoted.  A
-message's quotation, less one level, is looked up among all messages, in this
-order: the whole message with what it quotes itself, its own words, and its
-longest line.  The first message that has it, if it came earlier, is the one
-replied to.  What is looked up are hashes of the text without case and spacing,
-and each hash leads to one message, so a phrase that thousands share costs one
-row.  Following replies to the first message doubles its reach each round.
+message's quotation, less one level, is looked up among the messages before it,
+in this order: the whole message with what it quotes itself, its own words, and
+its lines, where the message that most of them lead to counts.  What is looked
+up are hashes of the text without case and spacing.  Of several messages with
+the same text, the latest before the reply is the one replied to.  Following
+replies to the first message doubles its reach each round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.session import written
@@ -50,6 +50,26 @@ def line_key(line: Column) -> Column:
     return F.when(F.length(line) >= LEAST_LINE, F.xxhash64(F.lit(2), alike(line)))
 
 
+def latest_before(marks: DataFrame) -> DataFrame:
+    """Rows of ``key, id, said`` that ask (``said`` is false), with ``origin``, the last smaller id that said the key.
+
+    Rows are cut into pieces by key and id, so a key that thousands share is
+    spread out; the last id that said it is carried from piece to piece.
+    """
+    pieces = written(marks.repartitionByRange("key", "id").withColumn("piece", F.spark_partition_id()), "pieces")
+    holder = F.when(F.col("said"), F.col("id"))
+    # Only the first key of a piece can have begun in an earlier one.
+    cut = pieces.groupBy("piece").agg(F.min("key").alias("key")).select("key").distinct()
+    earlier = Window.partitionBy("key").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (pieces.join(F.broadcast(cut), "key").groupBy("key", "piece").agg(F.max(holder).alias("last"))
+               .select("key", "piece", F.max("last").over(earlier).alias("carried")).where("carried is not null"))
+    # A message's questions come before what it says itself.
+    so_far = Window.partitionBy("piece", "key").orderBy("id", "said").rowsBetween(Window.unboundedPreceding, 0)
+    return (pieces.withColumn("own", F.last(holder, ignorenulls=True).over(so_far)).where("not said")
+            .join(F.broadcast(carried), ["key", "piece"], "left")
+            .withColumn("origin", F.coalesce("own", "carried")).where("origin is not null"))
+
+
 def conversations(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:
     """``messages`` with quotes gone from ``text``, and ``reply_to, conversation_id, turn``.
 
@@ -63,14 +83,27 @@ def conversations(messages: DataFrame, message_id: str = "message_id", text: str
     rows = messages.select(F.col(message_id).alias("id"), quoted_lines(F.col(text)).alias("lines"))
     own, quoted = F.filter("lines", lambda x: x["level"] == 0), F.filter("lines", lambda x: x["level"] > 0)
     latest = F.filter("lines", lambda x: x["level"] == 1)
-    longest = F.array_max(F.transform(latest, lambda x: F.struct(F.length(x["line"]), x["line"].alias("line"))))["line"]
-    said = (rows.select("id", F.explode(F.array_distinct(F.concat(
-        F.array(whole_key(F.col("lines")), words_key(own)), F.transform(own, lambda x: line_key(x["line"]))))).alias("key"))
-        .where("key is not null").groupBy("key").agg(F.min("id").alias("origin")))
-    asked = (rows.select("id", F.posexplode(F.array(whole_key(quoted, 1), words_key(latest), line_key(longest)))
-                         .alias("order", "key")).where("key is not null"))
-    replies = written(asked.join(said, "key").where("origin < id").groupBy("id")
-                      .agg(F.min(F.struct("order", "origin"))["origin"].alias("reply_to")), "replies")
+    keys = written(rows.select(
+        "id", F.array_distinct(F.concat(F.array(whole_key(F.col("lines")), words_key(own)),
+                                        F.transform(own, lambda x: line_key(x["line"])))).alias("says"),
+        whole_key(quoted, 1).alias("whole"), words_key(latest).alias("words"),
+        F.array_distinct(F.transform(latest, lambda x: line_key(x["line"]))).alias("quotes")), "keys")
+    mark = lambda order: lambda key: F.struct(
+        key.alias("key"), F.lit(order is None).alias("said"), F.lit(order or 0).alias("order"))
+    marks = (keys.select("id", F.explode(F.concat(
+        F.transform("says", mark(None)), F.array(mark(0)(F.col("whole")), mark(1)(F.col("words"))),
+        F.transform("quotes", mark(2)))).alias("mark")).select("id", "mark.*").where("key is not null"))
+    found = written(latest_before(marks).groupBy("id").agg(
+        F.min("order").alias("order"), F.min_by("origin", "order").alias("reply_to"),
+        F.collect_set("origin").alias("origins")), "found")
+    # Where lines lead to several messages, the one with most of them counts, then the latest.
+    unsure = (F.col("order") == 2) & (F.size("origins") > 1)
+    known = keys.dropDuplicates(["id"])
+    shared = F.size(F.array_compact(F.array_intersect("quotes", "says")))
+    most = (found.where(unsure).select("id", F.explode("origins").alias("origin")).join(known.select("id", "quotes"), "id")
+            .join(known.select(F.col("id").alias("origin"), "says"), "origin").groupBy("id")
+            .agg(F.max(F.struct(shared, "origin"))["origin"].alias("reply_to")))
+    replies = written(found.where(~unsure).select("id", "reply_to").unionByName(most), "replies")
 
     reach = replies.select("id", F.col("reply_to").alias("root"), F.lit(1).alias("turn"))
     while True:

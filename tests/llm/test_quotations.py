@@ -31,3 +31,27 @@ def test_long_chain(spark):
     rows = [(i, said[i] + (f"\n> {said[i - 1]}" if i else "")) for i in range(40)]
     got = conversations(spark.createDataFrame(rows, "message_id long, text string")).orderBy("turn").collect()
     assert [(r.conversation_id, r.turn, r.text) for r in got] == [(0, i, said[i]) for i in range(40)]
+
+
+def test_same_opening_in_many_conversations(spark):
+    opening = "Hello, I have a question about my order."
+    rows = [(2 * i + k, (opening, f"Answer {i}\n> {opening}")[k]) for i in range(300) for k in (0, 1)]
+    table = spark.createDataFrame(rows, "message_id long, text string").repartition(7)
+    got = {r.message_id: r.reply_to for r in conversations(table).collect()}
+    assert got == {i: i - 1 if i % 2 else None for i in range(600)}
+
+
+def test_any_quoted_line_finds_its_message(spark):
+    rows = [
+        (1, "The longest line of this message was edited by whoever quoted it.\nThe second line stayed as it was.\n"
+            "So did the third line here."),
+        (2, "Something else entirely.\nThe second line stayed as it was."),
+        (3, "Yes.\n> The longest line of this message was changed by whoever quoted it.\n"
+            "> The second line stayed as it was.\n> So did the third line here."),
+        (4, "The third line here comes later.\nSo did the third line here, too."),
+        (5, "No.\n> The longest line of this message was edited by whoever quoted it.\n> So did the third line here.\n"
+            "> The second line stayed as it was."),
+    ]
+    got = {r.message_id: r.reply_to for r in conversations(
+        spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: None, 3: 1, 4: None, 5: 1}
