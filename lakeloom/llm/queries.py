@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm import (
-    fingerprints, line_dedup, mixing, near_duplicates, outliers, packing, pseudo_likelihood,
+    contamination, fingerprints, line_dedup, mixing, near_duplicates, outliers, packing, pseudo_likelihood,
     rule_ensemble, statistics, tokens)
 from lakeloom.session import written
 
@@ -97,3 +97,15 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How well the words of every document follow from their neighbours."""
     return pseudo_likelihood.scored(table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document holds of the benchmark's items, with a checksum of their ids.
+
+    ``n_near_items`` also counts items found with words swapped, added or left out.
+    """
+    found = contamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"))
