@@ -72,3 +72,8 @@ def load_stamp(now: _dt.datetime | None = None) -> tuple[Column, Column]:
         epoch_day(ms), F.lit("T"),
         F.substring(epoch_datetime(ms), 12, 12), F.lit("Z"))
     return ms, iso
+
+
+def file_day(text):
+    """A ``yyyyMMdd`` text as a date; null unless it is a real day in exactly that form."""
+    return F.when(F.regexp_like(text, F.lit(r"^[0-9]{8}\z")), F.try_to_date(text, "yyyyMMdd"))

@@ -23,7 +23,7 @@ from lakeloom.operators.webhooks import webhook_events
 from lakeloom.schemas import (
     AMOUNT_COLUMNS, AMOUNT_TYPE, ORDER_COLUMNS, ORDER_FILE_COLUMNS, ORDER_SCHEMA, RETURN_COLUMNS,
     STATEMENT_COLUMNS, STATEMENT_TEXT_COLUMNS)
-from lakeloom.session import enable_checkpointing
+from lakeloom.sinks.store import Store
 from lakeloom.sinks.writers import overwrite_parquet, truncate_table
 from lakeloom.sources.feeds import read_csv_header, read_csv_positional
 from lakeloom.sources.files import file_manifest
@@ -148,26 +148,18 @@ def latest_orders(dated: DataFrame) -> DataFrame:
                        *[F.col(f"v.{c}").alias(c) for c in ORDER_COLUMNS])
 
 
-def merge_card_orders(spark: SparkSession, table: str, raw: DataFrame) -> DataFrame:
-    """Upsert order rows into the order table at ``table`` by trimmed order id.
+def merge_card_orders(spark: SparkSession, path: str, raw: DataFrame) -> DataFrame:
+    """Upsert order rows by trimmed order id into the table ``orders`` of the store at ``path``.
 
-    The stored table keeps ``source_file`` and ``pos`` so a later merge can
-    order versions; merging files one at a time in date order equals one
-    merge of all, and re-merging a file changes nothing.  The merged result
-    is checkpointed before it overwrites the table it was read from.
+    The stored rows keep ``source_file`` and ``pos``, which order versions, so
+    merging files one at a time in date order equals one merge of all, and
+    merging a file again changes nothing.  Only the parts of the table that the
+    rows fall into are rewritten.
     """
-    enable_checkpointing(spark)
-    incoming = dated_orders(raw)
-    current = _read_optional(spark, table)
-    if current is not None:
-        incoming = current.select(*incoming.columns).unionByName(incoming)
-    merged = latest_orders(incoming).drop("order_key").checkpoint()
-    overwrite_parquet(merged, table)
-    return spark.read.parquet(table).select(*ORDER_COLUMNS)
-
-
-def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if exists(spark, path) else None
+    store = Store(spark, path)
+    rows = dated_orders(raw).withColumn("order_key", F.trim("orderId"))
+    store.merge("orders", rows, ["order_key"], latest_orders)
+    return store.table("orders", ORDER_SCHEMA)
 
 
 # ---- order returns ------------------------------------------------------------
@@ -400,28 +392,26 @@ def statement_webhook_match(raw: DataFrame, events: DataFrame) -> DataFrame:
                     status.alias("status"))
 
 
-def merge_account_statement(spark: SparkSession, table: str, raw: DataFrame) -> DataFrame:
-    """Upsert statement lines by trimmed (account, transaction code).
+def latest_lines(rows: DataFrame) -> DataFrame:
+    """The last line, by file name and position, per trimmed account and transaction code."""
+    keyed = rows.withColumn("account_key", F.trim("Id_Conta")).withColumn("code_key", F.trim("Cod_Transacao"))
+    best = keyed.where("account_key != '' and code_key != ''").groupBy("account_key", "code_key").agg(
+        F.max(F.struct("source_file", "pos", *STATEMENT_COLUMNS)).alias("v"))
+    return best.select("account_key", "code_key", "v.*")
+
+
+def merge_account_statement(spark: SparkSession, path: str, raw: DataFrame) -> DataFrame:
+    """Upsert statement lines by trimmed account and transaction code into the
+    table ``statement`` of the store at ``path``.
 
-    Files apply in name order and the last row of a key within a file wins;
-    the stored table keeps ``source_file`` and ``pos`` so re-applying any file
-    leaves it unchanged.
+    Files apply in name order and the last row of a key within a file wins.
+    Applying a file again leaves the table unchanged.  Only the parts of the
+    table that the lines fall into are rewritten.
     """
-    enable_checkpointing(spark)
+    store = Store(spark, path)
     rows = statement_rows(raw).select("source_file", "pos", *STATEMENT_COLUMNS)
-    current = _read_optional(spark, table)
-    if current is not None:
-        rows = current.select(*rows.columns).unionByName(rows)
-    k1, k2 = F.trim(F.col("Id_Conta")), F.trim(F.col("Cod_Transacao"))
-    keyed = rows.withColumn("_k1", k1).withColumn("_k2", k2) \
-        .where((F.col("_k1") != "") & (F.col("_k2") != ""))
-    best = keyed.groupBy("_k1", "_k2").agg(
-        F.max(F.struct(F.col("source_file").alias("_sf"), F.col("pos").alias("_pos"),
-                       *STATEMENT_COLUMNS)).alias("v"))
-    merged = best.select(F.col("v._sf").alias("source_file"), F.col("v._pos").alias("pos"),
-                         *[F.col(f"v.{c}").alias(c) for c in STATEMENT_COLUMNS]).checkpoint()
-    overwrite_parquet(merged, table)
-    return spark.read.parquet(table).select(*STATEMENT_COLUMNS)
+    store.merge("statement", rows, ["account_key", "code_key"], latest_lines)
+    return store.table("statement", STATEMENT_SCHEMA)
 
 
 # ---- runners over a folder holding the feed tables --------------------------------
