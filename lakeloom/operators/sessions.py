@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 BUCKET_MS = 3_600_000
 
 
-def piece_values(rows: DataFrame, key: str, ts: str, gap_ms: int, value: str | None = None,
-                 bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """``k, bucket, piece, v, t0, t1, n``: each value of each piece, with its first
-    and last time and row count.  A piece is a run of one key's rows in one
-    bucket without a gap over ``gap_ms``; rows without a key or time are in none."""
+def pieces(rows: DataFrame, key: str, ts: str, gap_ms: int, value: str | None = None,
+           bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """``k, t, v, bucket, piece`` of every row.  A piece is a run of one key's rows in
+    one bucket without a gap over ``gap_ms``; rows without a key or time are left out."""
     val = F.col(value) if value else F.lit(None).cast("string")
     b = rows.select(F.col(key).alias("k"), F.col(ts).alias("t"), val.alias("v"),
                     F.floor(F.col(ts) / F.lit(bucket_ms)).alias("bucket"))
@@ -28,8 +27,14 @@ def piece_values(rows: DataFrame, key: str, ts: str, gap_ms: int, value: str | N
     w = Window.partitionBy("k", "bucket").orderBy("t")
     prev = F.lag("t").over(w)
     starts = (prev.isNull() | ((F.col("t") - prev) > F.lit(gap_ms))).cast("int")
-    b = b.withColumn("piece", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return b.groupBy("k", "bucket", "piece", "v").agg(
+    return b.withColumn("piece", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def piece_values(rows: DataFrame, key: str, ts: str, gap_ms: int, value: str | None = None,
+                 bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """``k, bucket, piece, v, t0, t1, n``: each value of each piece, with its first
+    and last time and row count."""
+    return pieces(rows, key, ts, gap_ms, value, bucket_ms).groupBy("k", "bucket", "piece", "v").agg(
         F.min("t").alias("t0"), F.max("t").alias("t1"), F.count(F.lit(1)).alias("n"))
 
 
@@ -38,6 +43,16 @@ def piece_summaries(values: DataFrame) -> DataFrame:
     return values.groupBy("k", "bucket", "piece").agg(F.min("t0").alias("start"), F.max("t1").alias("end"))
 
 
+def chained(summaries: DataFrame, gap_ms: int) -> DataFrame:
+    """``k, bucket, piece, session_start``: the session that each piece belongs to."""
+    w = Window.partitionBy("k").orderBy("start")  # pieces of one key never overlap in time
+    prev_end = F.lag("end").over(w)
+    opens = prev_end.isNull() | ((F.col("start") - prev_end) > F.lit(gap_ms))
+    return (summaries.withColumn("opened", F.when(opens, F.col("start")))
+            .withColumn("session_start", F.max("opened").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .select("k", "bucket", "piece", "session_start"))
+
+
 def sessions(rows: DataFrame, key: str, ts: str, gap_ms: int, value: str | None = None,
              bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Sessions per ``key``: a new session starts when the gap to the previous
@@ -50,20 +65,36 @@ def sessions(rows: DataFrame, key: str, ts: str, gap_ms: int, value: str | None
     if bucket_ms < gap_ms:
         raise ValueError("bucket must be at least the gap")
     values = piece_values(rows, key, ts, gap_ms, value, bucket_ms)
-    # Pieces of one key never overlap in time.
-    w = Window.partitionBy("k").orderBy("start")
-    prev_end = F.lag("end").over(w)
-    opens = prev_end.isNull() | ((F.col("start") - prev_end) > F.lit(gap_ms))
-    chained = (piece_summaries(values).withColumn("opened", F.when(opens, F.col("start")))
-               .withColumn("session_start", F.max("opened").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-               .select("k", "bucket", "piece", "session_start"))
     distinct_values = F.count_distinct(F.when(F.col("v") != "", F.col("v")))
-    return values.join(chained, ["k", "bucket", "piece"]).groupBy("k", "session_start").agg(
+    found = chained(piece_summaries(values), gap_ms)
+    return values.join(found, ["k", "bucket", "piece"]).groupBy("k", "session_start").agg(
         F.max("t1").alias("session_end"), F.sum("n").cast("bigint").alias("rows"),
         distinct_values.cast("bigint").alias("values")) \
         .withColumnRenamed("k", key)
 
 
+def neighbours(rows: DataFrame, key: str, ts: str, gap_ms: int, value: str,
+               bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """``before, after``: each two values that follow one another within a session.
+
+    Null and empty values are skipped, and equal values at one time count once;
+    values at one time follow in code point order.  Pairs inside a (key, bucket)
+    come from a window over that bucket.  Across buckets, only the first and last
+    value of each bucket are compared, so a hot key is spread over its buckets.
+    """
+    every = pieces(rows, key, ts, gap_ms, value, bucket_ms)
+    ends = every.groupBy("k", "bucket", "piece").agg(F.min("t").alias("start"), F.max("t").alias("end"))
+    valued = (every.where("v != ''").select("k", "bucket", "piece", "t", "v").distinct()
+              .join(chained(ends, gap_ms), ["k", "bucket", "piece"]))
+    part = Window.partitionBy("k", "bucket", "session_start").orderBy("t", "v")
+    inside = valued.select(F.lag("v").over(part).alias("before"), F.col("v").alias("after"))
+    at = F.struct("t", "v")
+    bounds = valued.groupBy("k", "session_start", "bucket").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    chain = Window.partitionBy("k", "session_start").orderBy("bucket")
+    across = bounds.select(F.lag("last.v").over(chain).alias("before"), F.col("first.v").alias("after"))
+    return inside.unionByName(across).where("before is not null")
+
+
 def longest_gaps(rows: DataFrame, key: str, ts: str, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Per key: the longest time between consecutive rows (``gap``, with its
     ``gap_start`` and ``gap_end``; the earliest on ties) and the row count.

@@ -32,7 +32,7 @@ from lakeloom.schemas import (
     FLAT_COLUMNS, FLAT_DATED_COLUMNS, FLAT_DATED_SCHEMA, LEDGER_SCHEMA)
 from lakeloom.sinks.writers import ledger_append, overwrite_partitioned
 from lakeloom.sources.files import file_manifest
-from lakeloom.sources.fs import exists, literal
+from lakeloom.sources.fs import child_names, exists, literal
 from lakeloom.sources.logs import LOG_FILE_GLOB, read_envelopes
 
 # Names of landed log files: JSON Lines, plain or gzip.
@@ -124,11 +124,7 @@ def ingest_incremental(spark: SparkSession, root: str, dest: str, ledger_path: s
     ms, iso = load_stamp(now)
     files = spark.createDataFrame([(p,) for p in paths], "path string")
     ledger_append(files, app_name, ledger_path, ms, iso)
-    ids = [source_id_of(p) for p in paths]
-    # A semi join on the partition column: pruning reads only this run's folders.
-    loaded = read_loaded(spark, dest).join(
-        spark.createDataFrame([(i,) for i in ids], "source_id string"), "source_id", "left_semi")
-    return loaded.select(*FLAT_COLUMNS)
+    return read_loaded(spark, dest, {source_id_of(p) for p in paths}).select(*FLAT_COLUMNS)
 
 
 def source_id(path_col):
@@ -141,11 +137,16 @@ def source_id_of(path: str) -> str:
     return hashlib.sha256(path.encode("utf-8")).hexdigest()[:16]
 
 
-def read_loaded(spark: SparkSession, dest: str) -> DataFrame:
+def read_loaded(spark: SparkSession, dest: str, ids: set[str] | None = None) -> DataFrame:
     """The incrementally loaded flat table with ``date`` and its ``source_id``
-    partition column."""
+    partition column.  With ``ids``, only those files' folders are listed and read."""
     full = T.StructType(FLAT_DATED_SCHEMA.fields + [T.StructField("source_id", T.StringType())])
-    return spark.read.schema(full).parquet(dest)
+    reader = spark.read.schema(full).option("basePath", dest)
+    if ids is None:
+        return reader.parquet(dest)
+    # A file without rows has no folder.
+    folders = [f"{dest.rstrip('/')}/{name}" for name in child_names(spark, dest) if name.removeprefix("source_id=") in ids]
+    return reader.parquet(*folders) if folders else spark.createDataFrame([], full)
 
 
 def ingest_month(spark: SparkSession, root: str, year, month, dest: str, ledger_path: str,

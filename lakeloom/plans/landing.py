@@ -44,6 +44,32 @@ def ledger_load_history(ledger: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_load"), F.max("timestamp").alias("last_load"))
 
 
+def ledger_replay_report(runs: DataFrame, ledger: DataFrame, records: DataFrame) -> DataFrame:
+    """What each load run did, from the journal of the files that runs wrote.
+
+    A file counts as loaded by the run that wrote it first and as replayed by all
+    others, which replace its rows and so append none.  Per ``run_id``: when it
+    ``started``, ``files_loaded``, ``rows_appended`` by them, ``replays``, and
+    its files that the load ledger never recorded (``unrecorded``).
+    """
+    wrote = runs.groupBy("run_id", "fileSourceName").agg(F.min("written").alias("written"))
+    name = F.col("fileSourceName")
+    first = (wrote.where(name.isNotNull()).groupBy(name).agg(F.min(F.struct("written", "run_id")).alias("first"))
+             .join(records.groupBy(F.col("source_file").alias("fileSourceName")).agg(F.count(F.lit(1)).alias("n")),
+                   "fileSourceName", "left")
+             .join(ledger.select(name).distinct().withColumn("recorded", F.lit(True)), "fileSourceName", "left"))
+    loaded = F.coalesce(F.col("first.run_id") == F.col("run_id"), F.lit(False))
+    return wrote.join(first, "fileSourceName", "left").groupBy("run_id").agg(
+        F.min("written").alias("started"), F.count_if(loaded).alias("files_loaded"),
+        F.coalesce(F.sum(F.when(loaded, F.col("n"))), F.lit(0)).alias("rows_appended"),
+        F.count_if(name.isNotNull() & ~loaded).alias("replays"),
+        F.count_if(name.isNotNull() & F.col("recorded").isNull()).alias("unrecorded"))
+
+
+def run_ledger_replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_replay_report(*(read_table(spark, data_dir, name) for name in ("load_runs", "load_ledger", "log_records")))
+
+
 def run_ledger_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_load_history(read_table(spark, data_dir, "load_ledger"))
 

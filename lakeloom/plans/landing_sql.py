@@ -43,3 +43,15 @@ SELECT appName, CAST(epoch_ms(timestamp) AS DATE) AS load_day, count(*) AS entri
   max(timestamp) AS last_load
 FROM load_ledger GROUP BY 1, 2
 """
+
+# What each load run loaded, appended, replayed and left unrecorded.
+LEDGER_REPLAY_REPORT = """
+WITH w AS (SELECT run_id, fileSourceName AS f, min(written) AS written FROM load_runs GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY f ORDER BY written, run_id) AS nth,
+        (SELECT count(*) FROM log_records l WHERE l.source_file = w.f) AS n,
+        f NOT IN (SELECT fileSourceName FROM load_ledger) AS missing FROM w)
+SELECT run_id, min(written) AS started, count(*) FILTER (f IS NOT NULL AND nth = 1) AS files_loaded,
+  coalesce(sum(n) FILTER (f IS NOT NULL AND nth = 1), 0) AS rows_appended,
+  count(*) FILTER (f IS NOT NULL AND nth > 1) AS replays, count(*) FILTER (f IS NOT NULL AND missing) AS unrecorded
+FROM r GROUP BY run_id
+"""

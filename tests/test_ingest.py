@@ -167,3 +167,13 @@ def test_load_returns_only_its_own_rows(spark, landing, tmp):
     out = ingest.ingest_incremental(spark, landing, "file:" + tmp + "/flat",
                                     "file:" + tmp + "/ledger", "b", CLOCK)
     assert out.count() == 7
+
+
+def test_load_reads_back_only_the_folders_it_wrote(spark, landing, tmp):
+    dest, ledger = "file:" + tmp + "/flat", "file:" + tmp + "/ledger"
+    ingest.ingest_month(spark, landing, 2024, 2, dest, ledger, "bucket", CLOCK)
+    out = ingest.ingest_month(spark, landing, 2024, 1, dest, ledger, "bucket", CLOCK)
+    folders = {os.path.basename(os.path.dirname(f)) for f in out.inputFiles()}
+    assert len(folders) == 1 and len([f for f in os.listdir(tmp + "/flat") if f.startswith("source_id=")]) == 3
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan

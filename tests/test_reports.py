@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from lakeloom.operators.webhooks import webhook_events
-from lakeloom.plans import feeds, feeds_sql, landing, landing_sql, reports, reports_sql, typed
+from lakeloom.plans import (
+    activity, activity_sql, feeds, feeds_sql, landing, landing_sql, orders, orders_sql, reports, reports_sql, typed)
 from tests.helpers import assert_same
 
 CASES = [
@@ -49,6 +50,11 @@ CASES = [
     (feeds.run_statement_daily_by_cost_centre, feeds_sql.STATEMENT_DAILY_BY_COST_CENTRE),
     (feeds.run_statement_webhook_match,
      feeds_sql.statement_webhook_match(reports_sql.WEBHOOK_EVENTS)),
+    (landing.run_ledger_replay_report, landing_sql.LEDGER_REPLAY_REPORT),
+    (orders.run_return_cohorts, orders_sql.RETURN_COHORTS),
+    (activity.run_uri_transitions, activity_sql.URI_TRANSITIONS),
+    (activity.run_log_templates, activity_sql.LOG_TEMPLATES),
+    (activity.run_account_profile, activity_sql.ACCOUNT_PROFILE),
 ]
 
 
