@@ -25,18 +25,20 @@ from lakeloom.llm.lettercase import lowered
 from lakeloom.session import written
 
 #: A word is a run of digits, letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 #: Words in a window; at most 62, one bit each.
 LENGTH = 10
 #: Words by which a proximity match may miss a word's place.
 SLACK = 3
-#: A window's rarest words, looked up before the others.
-RARE = 3
 
 
-def terms(text: Column) -> Column:
-    """The 64-bit hash of every word of a text, in order."""
-    return F.transform(F.regexp_extract_all(lowered(text), F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word))
+def words_of(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+
+
+def term(word: Column) -> Column:
+    """The 64-bit hash that stands for a word, in either case."""
+    return F.xxhash64(lowered(word))
 
 
 def windows(items: DataFrame, item_id: str = "item_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -45,7 +47,7 @@ def windows(items: DataFrame, item_id: str = "item_id", text: str = "text", leng
     An item of fewer words is one window, one without words none.  Equal runs
     have the same ``window``.
     """
-    words = items.select(F.col(item_id).alias("item"), terms(F.col(text)).alias("all")).where(F.size("all") > 0)
+    words = items.select(F.col(item_id).alias("item"), F.transform(words_of(F.col(text)), term).alias("all")).where(F.size("all") > 0)
     start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("all") - (length - 1), F.lit(1))))
     run = words.select("item", "all", start.alias("start")).select("item", F.slice("all", F.col("start"), length).alias("terms"))
     return run.select("item", F.xxhash64("terms").alias("window"), "terms")
@@ -57,16 +59,22 @@ def document(doc_id: str, text: str) -> Column:
 
 
 def build_index(docs: DataFrame, vocabulary: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc, place, term``: the places of the words of ``vocabulary`` (``term``) in all texts, stored."""
-    places = docs.select(document(doc_id, text).alias("doc"), F.posexplode(terms(F.col(text))).alias("place", "term"))
-    return written(places.join(vocabulary, "term", "left_semi").select("doc", "place", "term"), "index")
+    """``doc, place, term``: the places of the words of ``vocabulary`` (``term``) in all texts, stored.
+
+    The end of every text is in it as well, as an empty word after the last.
+    """
+    ended = F.array_append(words_of(F.col(text)), F.lit(""))
+    places = (docs.select(document(doc_id, text).alias("doc"), F.posexplode(ended).alias("place", "word"))
+              .select("doc", "place", term(F.col("word")).alias("term")))
+    kept = vocabulary.select("term").union(vocabulary.sparkSession.range(1).select(term(F.lit("")))).distinct()
+    return written(places.join(written(kept, "vocabulary"), "term", "left_semi").select("doc", "place", "term"), "index")
 
 
 def narrowed(found: DataFrame, words: DataFrame, places: DataFrame) -> DataFrame:
     """The windows ``found`` whose ``words`` all stand near their places; ``exact`` says if in them.
 
     ``found`` has ``doc, window, start, exact``, ``words`` a row per window and
-    word with ``offset`` and the ``term``.
+    word with ``offset`` and the ``term``.  Windows without ``words`` stay.
     """
     size = 2 * SLACK + 1
     block = lambda place: F.floor(place / size)
@@ -75,13 +83,14 @@ def narrowed(found: DataFrame, words: DataFrame, places: DataFrame) -> DataFrame
              .select("doc", "window", "start", "exact", "offset", "term", at.alias("at"),
                      F.explode(F.sequence(block(at - SLACK), block(at + SLACK))).alias("block")))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("offset"))
-    return (asked.join(places.withColumn("block", block(F.col("place"))), ["doc", "term", "block"])
-            .where(F.abs(F.col("place") - F.col("at")) <= SLACK)
-            .groupBy("doc", "window", "start", "exact")
-            .agg(F.bit_or(bit).alias("near"), F.bit_or(F.when(F.col("place") == F.col("at"), bit).otherwise(0)).alias("hit"))
-            .join(words.groupBy("window").agg(F.bit_or(bit).alias("wanted")), "window")
-            .where("near = wanted")
-            .select("doc", "window", "start", (F.col("exact") & (F.col("hit") == F.col("wanted"))).alias("exact")))
+    agreed = (asked.join(places.withColumn("block", block(F.col("place"))), ["doc", "term", "block"])
+              .where(F.abs(F.col("place") - F.col("at")) <= SLACK)
+              .groupBy("doc", "window", "start", "exact")
+              .agg(F.bit_or(bit).alias("near"), F.bit_or(F.when(F.col("place") == F.col("at"), bit).otherwise(0)).alias("hit"))
+              .join(words.groupBy("window").agg(F.bit_or(bit).alias("wanted")), "window")
+              .where("near = wanted")
+              .select("doc", "window", "start", (F.col("exact") & (F.col("hit") == F.col("wanted"))).alias("exact")))
+    return agreed.unionByName(found.join(words.select("window").distinct(), "window", "left_anti"))
 
 
 def search(index: DataFrame, runs: DataFrame) -> DataFrame:
@@ -96,13 +105,12 @@ def search(index: DataFrame, runs: DataFrame) -> DataFrame:
     found = (index.join(first, "term")
              .select("doc", "window", (F.col("place") - F.col("offset")).alias("start"), F.lit(True).alias("exact"))
              .distinct())
-    for ranks in (F.col("rank").between(2, RARE), F.col("rank") > RARE):
-        chosen = words.where(ranks).select("window", "offset", "term")
-        found = written(found, "found")
-        done = found.join(chosen.select("window").distinct(), "window", "left_anti")  # windows of fewer words
-        places = (index.join(chosen.select("term").distinct(), "term", "left_semi")
-                  .join(found.select("doc").distinct(), "doc", "left_semi"))
-        found = narrowed(found, chosen, places).unionByName(done)
+    second, others = (words.where(rank).select("window", "offset", "term") for rank in ("rank = 2", "rank > 2"))
+    rare = index.join(written(second.select("term").distinct(), "second"), "term", "left_semi")
+    found = written(narrowed(written(found, "found"), second, rare), "found")
+    # The other words are frequent, but only a few texts are left.
+    held = index.join(written(found.select("doc").distinct(), "texts"), "doc", "left_semi")
+    found = narrowed(found, others, held)
     return found.join(words.select("window", "length").distinct(), "window")
 
 
@@ -132,8 +140,7 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
             .groupBy("doc").agg(F.sort_array(F.collect_list(F.when(F.col("exact"), F.col("item")))).alias("items"),
                                 F.sort_array(F.collect_list("item")).alias("near_items")))
     none = F.array().cast("array<string>")
-    words = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD))
-    return (docs.select(F.col(doc_id), document(doc_id, text).alias("doc"), words.cast("long").alias("n_words"))
+    return (index.where(F.col("term") == term(F.lit(""))).select("doc", F.col("place").cast("long").alias("n_words"))
             .join(held.join(hit, "doc", "left"), "doc", "left")
-            .select(doc_id, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+            .select(F.col("doc.id").alias(doc_id), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items")))
