@@ -96,17 +96,16 @@ def load_card_orders(spark: SparkSession, src: str, dest: str) -> LoadResult:
     before the table is touched.  All other rows are written in a single
     overwrite.  Without any file to load, the table stays as it is.
     """
-    listing = file_manifest(spark, src).select("path")
-    paths = sorted(r.path for r in listing.where(F.endswith("path", F.lit(ORDER_SUFFIX)))
+    paths = sorted(r.path for r in file_manifest(spark, src).select("path").where(F.endswith("path", F.lit(ORDER_SUFFIX)))
                    .collect())
     if not paths:
         return LoadResult(_existing(spark, dest, ORDER_SCHEMA), spark.createDataFrame([], REJECTED))
     rows, headers = read_csv_header(spark, paths, ORDER_FILE_COLUMNS, sep=";")
-    files = listing.join(headers.select(F.col("source_file").alias("path"),
-                                        F.lit(True).alias("has_header")), "path", "left") \
-        .select("path", F.coalesce("has_header", F.lit(False)).alias("has_header"))
-    rejected = _report(spark, rejected_order_files(files), dest)
-    if rejected.count() < len(paths):
+    with_header = {r.source_file for r in headers.collect()}
+    files = spark.createDataFrame([(p, p in with_header) for p in paths], "path string, has_header boolean")
+    refused = rejected_order_files(files).collect()
+    rejected = _report(spark, refused, dest)
+    if len(refused) < len(paths):
         overwrite_parquet(dated_orders(rows).select(*ORDER_COLUMNS), dest)
     return LoadResult(_existing(spark, dest, ORDER_SCHEMA), rejected)
 
@@ -116,10 +115,10 @@ def _existing(spark: SparkSession, dest: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(dest) if exists(spark, dest) else spark.createDataFrame([], schema)
 
 
-def _report(spark: SparkSession, rejected: DataFrame, dest: str) -> DataFrame:
-    """Writes the rejected files of a load beside its table."""
+def _report(spark: SparkSession, rejected: list, dest: str) -> DataFrame:
+    """Writes the rejected files of a load, ``path`` and ``reason``, beside its table."""
     path = dest.rstrip("/") + "_rejected"
-    overwrite_parquet(rejected, path)
+    overwrite_parquet(spark.createDataFrame(rejected, REJECTED).coalesce(1), path)
     return spark.read.schema(REJECTED).parquet(path)
 
 
@@ -291,16 +290,15 @@ def load_account_statement(spark: SparkSession, src: str, dest: str) -> LoadResu
     are written to ``<dest>_rejected`` first; if no file has one, the table
     stays as it is.
     """
-    listed = file_manifest(spark, src).select("path")
-    paths = sorted(r.path for r in listed.collect())
+    paths = sorted(r.path for r in file_manifest(spark, src).select("path").collect())
     if not paths:
         return LoadResult(_existing(spark, dest, STATEMENT_SCHEMA), spark.createDataFrame([], REJECTED), {})
     rows, headers = read_csv_header(spark, paths, STATEMENT_COLUMNS, sep=";")
-    with_header = headers.select(F.col("source_file").alias("path"))
-    rejected = _report(spark, listed.join(with_header, "path", "left_anti")
-                       .withColumn("reason", F.lit("header does not name every column")), dest)
+    with_header = {r.source_file for r in headers.collect()}
+    refused = [(p, "header does not name every column") for p in paths if p not in with_header]
+    rejected = _report(spark, refused, dest)
     typed = statement_rows(rows)
-    if rejected.count() < len(paths):
+    if len(refused) < len(paths):
         overwrite_parquet(typed.select(*STATEMENT_COLUMNS), dest)
     counts = typed.agg(*amount_error_counts()).first().asDict()
     return LoadResult(_existing(spark, dest, STATEMENT_SCHEMA), rejected, counts)
