@@ -57,9 +57,9 @@ def ingest_partitioned(spark: SparkSession, root: str, dest: str,
     The table is written partitioned by ``by`` and replaces the whole
     destination.  A row lands in the partition of its own value (a late
     record goes to the day of its ``ts``, not of its file).  The write needs
-    no shuffle unless ``rebalance`` is asked for; ``compact_partitions``
-    evens out file sizes afterwards.  Without any log file under ``root`` the
-    table stays as it is.  Returns the table with ``date`` after ``datetime``.
+    no shuffle unless ``rebalance`` is asked for; in a store,
+    ``compact_partitions`` evens out file sizes afterwards.  Without any log
+    file under ``root`` the table stays as it is.  Returns the table with ``date`` after ``datetime``.
     """
     if by not in FLAT_DATED_COLUMNS:
         raise ValueError(f"unknown partition column {by!r}")

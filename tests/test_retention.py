@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators.components import connected_components
 from lakeloom.operators.flatten import flatten_envelope
-from lakeloom.plans import ingest, retention, typed
+from lakeloom.plans import retention, typed
+from lakeloom.schemas import FLAT_DATED_SCHEMA
+from lakeloom.sinks.store import Store, partition_value
 
 
 def test_purge_month(spark, odd, tmp):
@@ -29,24 +31,33 @@ def test_purge_month(spark, odd, tmp):
 
 
 def test_compaction_keeps_rows_and_bounds_files(spark, odd, tmp):
-    table = "file:" + tmp + "/by_date"
+    store = Store(spark, "file:" + tmp)
     flat = flatten_envelope(spark.read.parquet(f"{odd}/log_records.parquet"), with_date=True)
-    flat.repartition(16).write.partitionBy("date").parquet(table)
-    before = ingest.read_flat_table(spark, table)
-    want = Counter(tuple(r) for r in before.collect())
-    after = retention.compact_partitions(spark, table, target_bytes=1 << 20)
+    days = flat.where("date is null or date < '2023-12-08'")
+    store.replace("logs", days.repartition(6), "date")
+    single = store.write(days.where("date = '2023-12-01'").withColumn("date", F.lit("2020-01-01")).coalesce(1), "date")
+    before = store.version()
+    store.commit(before, {"logs": before.tables["logs"] + single})
+    want = Counter(tuple(r) for r in store.table("logs", FLAT_DATED_SCHEMA).collect())
+    after = retention.compact_partitions(store, target_bytes=1 << 20)
     assert Counter(tuple(r) for r in after.collect()) == want
-    for part in os.listdir(tmp + "/by_date"):
-        if part.startswith("date="):
-            files = [f for f in os.listdir(os.path.join(tmp, "by_date", part))
-                     if f.endswith(".parquet")]
-            assert len(files) <= 2
-    # A second run finds nothing to do and leaves the files alone.
-    stamp = {p: os.path.getmtime(os.path.join(tmp, "by_date", p))
-             for p in os.listdir(tmp + "/by_date")}
-    retention.compact_partitions(spark, table, target_bytes=1 << 20)
-    assert stamp == {p: os.path.getmtime(os.path.join(tmp, "by_date", p))
-                     for p in os.listdir(tmp + "/by_date")}
+    folders = store.version().tables["logs"]
+    assert single[0] in folders and len(folders) == len({partition_value(f) for f in folders})
+    assert all(len([f for f in os.listdir(f"{tmp}/data/{folder}") if f.endswith(".parquet")]) <= 2 for folder in folders)
+    assert set(store.unlisted()) == set(before.tables["logs"]) - set(folders)
+    retention.compact_partitions(store, target_bytes=1 << 20)  # finds nothing to do
+    assert store.version().tables["logs"] == folders
+
+
+def test_purge_keeps_partitions(spark, odd, tmp):
+    src, dest = "file:" + tmp + "/by_date", "file:" + tmp + "/kept"
+    flat = flatten_envelope(spark.read.parquet(f"{odd}/log_records.parquet"), with_date=True)
+    flat = flat.where("date is null or date between '2024-01-30' and '2024-02-02'")
+    flat.coalesce(1).write.partitionBy("date").parquet(src)
+    kept = retention.purge_month(spark, src, dest, 2024, 1)
+    assert kept.count() == flat.where("date is null or date >= '2024-02-01'").count()
+    assert {name for name in os.listdir(tmp + "/kept") if "=" in name} == {
+        "date=__HIVE_DEFAULT_PARTITION__", "date=2024-02-01", "date=2024-02-02"}
 
 
 def test_typed_sample_round_trip_and_fail_fast(spark, sf001, tmp):
