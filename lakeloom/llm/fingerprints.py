@@ -101,6 +101,19 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), 1 - differ / F.lit(BINS * (1 - 0.5 ** BITS)))
 
 
+def range_of(value: Column, starts: list) -> tuple[Column, Column]:
+    """How many of the sorted ``starts`` are at most ``value`` (0 for null), and whether the last of these is ``value``."""
+    if not starts:
+        return F.lit(0), F.lit(False)
+    width = ceil(sqrt(len(starts)))
+    groups = [starts[i:i + width] for i in range(0, len(starts), width)]
+    upto = lambda values: F.size(F.filter(values, lambda x: x <= value))
+    group = upto(F.array(*[F.lit(g[0]) for g in groups])) - 1
+    lists = F.array(*[F.array(*map(F.lit, g)) for g in groups])
+    return (F.when(value >= starts[0], group * width + upto(F.get(lists, group))).otherwise(0),
+            F.array_contains(F.get(lists, group), value))
+
+
 def with_next(rows: DataFrame, order: str, values: list[str]) -> DataFrame:
     """Adds ``next_<value>`` of the row that follows by ``order``; the first one follows the last.
 
@@ -113,25 +126,16 @@ def with_next(rows: DataFrame, order: str, values: list[str]) -> DataFrame:
     n = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = rows.select(F.percentile_approx(order, [k / n for k in range(1, n)], 20 * n).alias("starts"),
                         F.min(order).alias("least"), F.count_if(F.col(order).isNull()).alias("nulls")).first()
-    starts = sorted(set(found.starts or []))
-    width = max(1, ceil(sqrt(len(starts))))
-    groups = [starts[i:i + width] for i in range(0, len(starts), width)]
     value = F.col(order)
-
-    def upto(values: Column) -> Column:
-        return F.size(F.filter(values, lambda x: x <= value))
-
-    at = F.lit(0)
-    if starts:
-        group = upto(F.array(*[F.lit(g[0]) for g in groups])) - 1
-        lists = F.array(*[F.array(*map(F.lit, g)) for g in groups])
-        at = F.when(value >= starts[0], group * width + upto(F.get(lists, group))).otherwise(0)
+    # Percentiles are rounded to 53 bits, so a range begins at the first value that is really there.
+    rough = rows.groupBy(range_of(value, sorted(set(found.starts or [])))[0].alias("range")).agg(F.min(order).alias("start"))
+    starts = sorted(r.start for r in rough.where("range > 0").collect())
+    at, begins = range_of(value, starts)
     first = value.isNull() if found.nulls else value == F.lit(found.least)
     place = lambda at, role: F.struct(at.alias("range"), F.lit(role).alias("role"))
     placed = (rows.withColumn("__at", at).withColumn("__place", F.explode(F.array_compact(F.array(
         place(F.col("__at"), 0),
-        F.when(value.isin(starts) if len(starts) <= width else F.array_contains(F.get(lists, group), value),
-               place(F.col("__at") - 1, 1)),
+        F.when(begins, place(F.col("__at") - 1, 1)),
         F.when(first, place(F.lit(len(starts)), 2)))))).select(*rows.columns, "__place.range", "__place.role"))
     window = Window.partitionBy("range").orderBy(F.col("role") == 2, F.col(order).asc_nulls_first(), *values)
     return (placed.select(*rows.columns, "role", *[F.lead(v).over(window).alias(f"next_{v}") for v in values])

@@ -48,3 +48,13 @@ def test_few_rows(spark):
     assert sorted(r.n_chars for r in compared(table).collect()) == [1, 5, 5]
     assert compared(table.limit(1)).first().near_next == 1
     assert compared(table.where("false")).collect() == []
+
+
+def test_large_ids_find_the_next_document(spark):
+    ids = [2 ** 60 + 3 * i for i in range(1500)] + [-2 ** 63, 2 ** 63 - 1]
+    table = spark.createDataFrame([(i, f"{i:030d}") for i in ids], "doc_id long, text string")
+    got = {r.doc_id: r.edited_sha256 for r in compared(table).collect()}
+    ids.sort()
+    for i, after in zip(ids, ids[1:] + ids[:1]):
+        text = f"{i:030d}"
+        assert got[i] == hashlib.sha256((text[:-7] + f"{after:030d}"[:7]).encode()).hexdigest()
