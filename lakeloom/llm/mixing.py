@@ -65,17 +65,9 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float,
                             ).alias("target")))
 
 
-def copies_by_source(docs: DataFrame, weights: list[float], share: float = 1.5,
-                     most: float = 2.0, seed: int = 0, doc_id: str = "doc_id",
-                     text: str = "text", source: str = "source") -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, the times a row is taken.
-
-    ``size`` counts a text's words; null and empty texts have none.  A null
-    source is a source of its own.  Rows with the same id share one draw, so
-    repeated rows are taken alike and the same input always gives the same
-    copies.  An empty table gives an empty result; existing columns of the four
-    names are replaced.
-    """
+def with_copies(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 0,
+                doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """``docs`` with ``__size``, ``__source_size``, ``__target`` and ``__copies``."""
     drawn_at, size = draw(seed, F.col(doc_id)), word_count(F.col(text))
     intervals = written(docs.groupBy(F.col(source).alias("source"), F.floor(drawn_at).alias("interval"))
                         .agg(F.sum(size).alias("words")), "mix-intervals")
@@ -93,20 +85,32 @@ def copies_by_source(docs: DataFrame, weights: list[float], share: float = 1.5,
         .groupBy("__source", "source_size", "target", "whole", wanted.alias("wanted"))
         .agg(F.min(F.struct(F.abs(F.col("so_far") - wanted).alias("miss"),
                             (F.col("interval") + 1).alias("limit"))).alias("best"))
-        .select("__source", "source_size", "target", "whole",
+        .select("__source", F.col("source_size").alias("__source_size"), F.col("target").alias("__target"),
+                F.col("whole").alias("__whole"),
                 F.when(F.col("wanted") <= F.col("best.miss"), 0).otherwise(F.col("best.limit"))
                 .alias("__limit")), "mix-limits")
-    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
     return (docs.withColumns({"__key": F.col(source), "__size": size, "__draw": drawn_at})
-            .select(*kept, "__key", "__size", "__draw")
             .join(limits, F.col("__key").eqNullSafe(F.col("__source")))
-            .select(*kept, F.col("__size").alias("size"), "source_size", "target",
-                    (F.col("whole") + (F.col("__draw") < F.col("__limit")).cast("long"))
-                    .alias("copies")))
+            .select(*docs.columns, "__size", "__source_size", "__target",
+                    (F.col("__whole") + (F.col("__draw") < F.col("__limit")).cast("long")).alias("__copies")))
+
+
+def copies_by_source(docs: DataFrame, weights: list[float], **options) -> DataFrame:
+    """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, the times a row is taken.
+
+    ``size`` counts a text's words; null and empty texts have none.  A null
+    source is a source of its own.  Rows with the same id share one draw, so
+    repeated rows are taken alike and the same input always gives the same
+    copies.  An empty table gives an empty result; existing columns of the four
+    names are replaced.  Options are those of :func:`with_copies`.
+    """
+    added = ["size", "source_size", "target", "copies"]
+    return with_copies(docs, weights, **options).select(
+        *(c for c in docs.columns if c not in added), *(F.col(f"__{c}").alias(c) for c in added))
 
 
 def mix(docs: DataFrame, weights: list[float], **options) -> DataFrame:
-    """``docs`` with each row repeated, or left out, as :func:`copies_by_source` says."""
-    return (copies_by_source(docs, weights, **options)
-            .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    """``docs`` with each row repeated, or left out, as :func:`copies_by_source` says; columns stay as they are."""
+    return (with_copies(docs, weights, **options)
+            .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("__copies").cast("int"))))
             .select(*docs.columns))

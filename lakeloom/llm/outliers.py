@@ -90,12 +90,15 @@ def judged(counts: DataFrame, passed: Column) -> DataFrame:
     """``counts`` (with ``lang`` and ``source``) and ``kept``: ``passed``, and no outlier among those that are.
 
     Documents that fail ``passed`` take no part in the estimates.  A null
-    language or source is one of its own.  An empty table gives an empty result.
+    language or source is one of its own.  Repeated rows count as often as they
+    occur and are judged alike.  An empty table gives an empty result; an
+    existing column ``kept`` is replaced.
     """
     columns = [c for c in counts.columns if c not in ("lang", "source", "kept")]
-    rows = written(grouped(counts.select(*columns, "lang", "source").withColumn("__passed", F.coalesce(passed, F.lit(False))))
-                   .withColumn("rates", F.array(*rates())), "rates")
-    good = rows.where("__passed")
+    rows = written(grouped(counts.select(
+        F.struct(*columns).alias("row"), "lang", "source", "n_words",
+        F.coalesce(passed, F.lit(False)).alias("passed"), F.array(*rates()).alias("rates"))), "rates")
+    good = rows.where("passed")
 
     def each(values: str, function) -> Column:
         return F.array(*[function(F.get(values, F.lit(i))) for i in range(SIZE)])
@@ -123,4 +126,4 @@ def judged(counts: DataFrame, passed: Column) -> DataFrame:
     x = F.array(*[(F.get("rates", F.lit(i)) - F.get("medians", F.lit(i))) * trust for i in range(SIZE)])
     known = written(estimate.join(medians, "group"), "estimates")
     return (rows.join(known, "group", "left").withColumn("x", x)
-            .select(*columns, (F.col("__passed") & (F.coalesce(distance(), F.lit(0.0)) <= CUTOFF)).alias("kept")))
+            .select("row.*", (F.col("passed") & (F.coalesce(distance(), F.lit(0.0)) <= CUTOFF)).alias("kept")))

@@ -114,10 +114,11 @@ def conversations(messages: DataFrame, message_id: str = "message_id", text: str
         if not reach.where("moved").limit(1).count():
             break
 
-    places = reach.join(replies, "id").select(F.col("id").alias("__id"), "reply_to", "root", F.col("turn").alias("__turn"))
+    places = reach.join(replies, "id").select(F.col("id").alias("__id"), "reply_to", F.col("root").alias("__root"),
+                                             F.col("turn").alias("__turn"))
     kept = [c for c in messages.columns if c not in ("reply_to", "conversation_id", "turn")]
     unquoted = F.btrim(F.array_join(F.filter(F.split(F.col(text), "\n"), lambda x: ~(
         F.startswith(F.ltrim(x), F.lit(">")) | F.btrim(x).rlike(ANNOUNCES))), "\n"), F.lit(" \n\r\t"))
     return (messages.select(*kept).join(places, F.col(message_id) == F.col("__id"), "left")
             .select(*[unquoted.alias(c) if c == text else F.col(c) for c in kept], "reply_to",
-                    F.coalesce("root", message_id).alias("conversation_id"), F.coalesce("__turn", F.lit(0)).alias("turn")))
+                    F.coalesce("__root", message_id).alias("conversation_id"), F.coalesce("__turn", F.lit(0)).alias("turn")))

@@ -38,9 +38,15 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def text_offsets(texts: pa.Array) -> np.ndarray:
+    """Where each text of a string column begins in its data, and the last ends."""
+    width = np.dtype(np.int64 if pa.types.is_large_string(texts.type) else np.int32)
+    return np.frombuffer(texts.buffers()[1], width, len(texts) + 1, texts.offset * width.itemsize).astype(np.int64)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column, and where each text begins in them (and the last ends)."""
-    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4).astype(np.int64)
+    offsets = text_offsets(texts)
     data = texts.buffers()[2]
     content = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     return content[offsets[0]:offsets[-1]], offsets - offsets[0]
@@ -93,7 +99,7 @@ def sums_between(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
 def batches_of(batch: pa.RecordBatch) -> Iterator[tuple[list[pa.Array], pa.Array]]:
     """A batch's columns but the last, and its last, texts, in slices of about ``BATCH_BYTES`` of text."""
     *others, texts = batch.columns
-    ends = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)
+    ends = text_offsets(texts)
     cuts = (np.flatnonzero(np.diff((ends - ends[0]) // BATCH_BYTES)) + 1).tolist()
     for a, b in zip([0, *cuts], [*cuts, len(texts)]):
         if b > a:

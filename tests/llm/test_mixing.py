@@ -64,6 +64,14 @@ def test_mix_repeats_rows(spark):
     assert counts == {k: v for k, v in copies.items() if v and k > 1}
 
 
+def test_columns_of_the_documents_stay(spark):
+    table = spark.createDataFrame([(i, "a b c", "s", -7, -8, -9) for i in range(4)],
+                                  "doc_id long, text string, source string, size int, target int, whole int")
+    mixed = mix(table, [1], share=1.0).collect()
+    assert len(mixed) == 4 and all((r["size"], r.target, r.whole) == (-7, -8, -9) for r in mixed)
+    assert all((r["size"], r.target, r.whole) == (3, 12, -9) for r in copies_by_source(table, [1], share=1.0).collect())
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "doc_id long, text string, source string")
     assert copies_by_source(table, [5, 2, 1]).collect() == []

@@ -46,8 +46,10 @@ def test_rules_tell_held_out_documents_apart(spark):
 def test_outliers_of_a_source_go(spark):
     docs = documents(spark, random.Random(2), 900)
     odd = spark.createDataFrame([(-1, None, None, None, 1), (-2, "one word", "yy", None, 1)], docs.schema)
-    counts = counted(docs.unionByName(odd), keep=["lang", "source"])
-    got = {r.doc_id: r.kept for r in judged(counts, F.col("n_words") >= 20).collect()}
+    counts = counted(docs.unionByName(odd), keep=["lang", "source"]).withColumn("group", F.lit("own"))
+    rows = judged(counts, F.col("n_words") >= 20).collect()
+    assert {r.group for r in rows} == {"own"}
+    got = {r.doc_id: r.kept for r in rows}
     assert len(got) == 902 and not got[-1] and not got[-2]
     assert all(got[i] == (i % 7 != 0) for i in range(900))
     assert judged(counts.where("false"), F.lit(True)).collect() == []

@@ -55,3 +55,11 @@ def test_any_quoted_line_finds_its_message(spark):
     got = {r.message_id: r.reply_to for r in conversations(
         spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert got == {1: None, 2: None, 3: 1, 4: None, 5: 1}
+
+
+def test_other_columns_keep_their_values(spark):
+    # Made-up messages.
+    opening = "Shall we meet at the old harbour on Sunday?"
+    rows = [(1, opening, "r1", "i1"), (2, f"> {opening}\nYes, gladly.", "r2", "i2")]
+    got = conversations(spark.createDataFrame(rows, "message_id long, text string, root string, id string")).collect()
+    assert sorted((r.message_id, r.root, r.id, r.conversation_id) for r in got) == [(1, "r1", "i1", 1), (2, "r2", "i2", 1)]

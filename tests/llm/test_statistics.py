@@ -44,3 +44,12 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.n_words) for r in counted(table).collect())
     assert got == [(0, 2), (1, 0), (1, 2), (2, 300_000)]
     assert counted(table.where("false")).collect() == []
+
+
+def test_wide_arrow_offsets(spark):
+    table = spark.createDataFrame([(1, "x y"), (2, None), (3, "é " * 5)], "doc_id long, text string")
+    spark.conf.set("spark.sql.execution.arrow.useLargeVarTypes", "true")
+    try:
+        assert {r.doc_id: (r.n_words, r.n_chars) for r in counted(table).collect()} == {1: (2, 3), 2: (0, 0), 3: (5, 10)}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.useLargeVarTypes")
