@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.time import epoch_date
+from lakeloom.operators.asof import last_before
 from lakeloom.operators.sessions import neighbours
 from lakeloom.operators.webhooks import webhook_events
 from lakeloom.plans.feeds import statement_rows
@@ -27,6 +28,15 @@ def uri_transitions(envelopes: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("from_route")))
 
 
+def event_origins(envelopes: DataFrame) -> DataFrame:
+    """Each webhook event with its account's last request before it: when that was, and its ``route``."""
+    events = webhook_events(envelopes).select("event_ref", "account", "amount", "ts")
+    requests = request_rows(envelopes).where("uri != ''").select(F.col("account_id").alias("account"), "ts", "uri")
+    return last_before(events, requests, "account", "ts", "uri").select(
+        "event_ref", "account", "amount", "ts", F.col("found.ts").alias("request_ts"),
+        route(F.col("found.uri")).alias("route"), (F.col("ts") - F.col("found.ts")).alias("lag_ms"))
+
+
 def template(line: Column) -> Column:
     """A message's first line, with ``#`` for each run of letters and digits that has a digit."""
     first = F.btrim(F.substring_index(line, "\n", 1), F.lit(" \t\r"))
@@ -73,6 +83,10 @@ def run_uri_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return uri_transitions(read_table(spark, data_dir, "log_records"))
 
 
+def run_event_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return event_origins(read_table(spark, data_dir, "log_records"))
+
+
 def run_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_templates(read_table(spark, data_dir, "log_records"))
 

@@ -23,6 +23,14 @@ c AS (SELECT {_route('a')} AS from_route, {_route('b')} AS to_route, count(*) AS
 SELECT from_route, to_route, n, n / sum(n) OVER (PARTITION BY from_route) AS share FROM c
 """
 
+# Each webhook event with its account's last request before it.
+EVENT_ORIGINS = f"""
+WITH r AS (SELECT account, ts, min(uri) AS uri FROM ({_REQUESTS}) WHERE account <> '' AND uri <> '' AND ts IS NOT NULL GROUP BY 1, 2),
+e AS ({WEBHOOK_EVENTS})
+SELECT event_ref, e.account, amount, e.ts, r.ts, {_route('uri')}, e.ts - r.ts
+FROM e ASOF LEFT JOIN r ON e.account = r.account AND e.ts >= r.ts
+"""
+
 # Log lines by message template; the example is the smallest line.
 LOG_TEMPLATES = """
 SELECT regexp_replace(trim(string_split(_source._line, chr(10))[1], ' ' || chr(9) || chr(13)),

@@ -53,6 +53,7 @@ CASES = [
     (landing.run_ledger_replay_report, landing_sql.LEDGER_REPLAY_REPORT),
     (orders.run_return_cohorts, orders_sql.RETURN_COHORTS),
     (activity.run_uri_transitions, activity_sql.URI_TRANSITIONS),
+    (activity.run_event_origins, activity_sql.EVENT_ORIGINS),
     (activity.run_log_templates, activity_sql.LOG_TEMPLATES),
     (activity.run_account_profile, activity_sql.ACCOUNT_PROFILE),
 ]
