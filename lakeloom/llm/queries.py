@@ -77,7 +77,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that pass the length and repetition rules and are no outliers of their source."""
     docs = table(spark, folder, "documents")
-    counts = statistics.counted(docs, keep=["lang", "source"])
+    counts = written(statistics.counted(docs, keep=["lang", "source"]), "counts")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (outliers.judged(counts, ~failed).withColumn("base_failed", failed)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
