@@ -16,7 +16,8 @@ def with_accounts(flat: DataFrame) -> DataFrame:
     A line that names an account, quoted or in a webhook body, belongs to that one.  Any
     other belongs to the account of its request, where all lines of that request, in
     whatever file or day, name the same one; else its account is null.  Only lines that
-    name none themselves are shuffled, to meet one row per request.
+    name none themselves are shuffled: to meet one row per request, then to gather them by
+    ``date``, so that a table partitioned by it gets few files.
     """
     request = request_fields(F.col("line"))[0]
     own = account_from_text(F.col("line"))
@@ -27,7 +28,7 @@ def with_accounts(flat: DataFrame) -> DataFrame:
              .agg(F.min("account").alias("__account"), F.max("account").alias("__other"))
              .where("__account = __other").select("__named", "__account"))
     filled = (rows.where(open_).join(named, F.col("__request") == F.col("__named"), "left")
-              .withColumn("account", F.col("__account")))
+              .withColumn("account", F.col("__account")).hint("rebalance", "date"))
     return rows.where(~open_).select(*flat.columns).unionByName(filled.select(*flat.columns))
 
 
