@@ -119,6 +119,15 @@ def test_missing_root_is_a_no_op(spark, tmp):
     assert out.count() == 0
 
 
+def test_partitioned_load_writes_few_files_for_a_day(spark, tmp):
+    days = [1706745600000 + i * 86_400_000 for i in range(3)]
+    for i in range(6):
+        write(tmp, f"logs/{i}.json", [env(ts, f"line {i}", None) for ts in days], gz=False)
+    out = ingest.ingest_partitioned(spark, "file:" + tmp + "/logs", "file:" + tmp + "/by_date")
+    assert sorted((r.ts, r.line) for r in out.collect()) == [(ts, f"line {i}") for ts in days for i in range(6)]
+    assert len(out.inputFiles()) == 3
+
+
 def test_request_extraction_reads_one_partition(spark, landing, tmp):
     table = "file:" + tmp + "/by_date"
     ingest.ingest_partitioned(spark, landing, table, by="date")
