@@ -6,11 +6,13 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from lakeloom.llm.outliers import judged
-from lakeloom.llm.pseudo_likelihood import scored
+from lakeloom.llm.pseudo_likelihood import OUTSIDE, Surroundings, scored
 from lakeloom.llm.rule_ensemble import fit
 from lakeloom.llm.statistics import counted
 
@@ -55,6 +57,21 @@ def test_outliers_of_a_source_go(spark):
     assert judged(counts.where("false"), F.lit(True)).collect() == []
 
 
+def test_words_are_surrounded_by_their_own_text_only():
+    around = Surroundings(np.arange(5), np.array([0, 3, 3, 5]))
+    assert around.of(np.array([0, 1, 4])).tolist() == [
+        [OUTSIDE, OUTSIDE, 1, 2], [OUTSIDE, 0, 2, OUTSIDE], [OUTSIDE, 3, OUTSIDE, OUTSIDE]]
+
+
+def test_a_step_of_learning_does_not_copy_all_texts():
+    around = Surroundings(np.zeros(1_000_000, np.int64), np.array([0, 1_000_000]))
+    tracemalloc.start()
+    around.of(np.arange(512))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200_000
+
+
 def test_words_in_order_score_higher(spark):
     rng = random.Random(3)
     chain = [f"w{i}" for i in range(200)]
